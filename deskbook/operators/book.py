@@ -163,12 +163,40 @@ def match_trades(trades: DataFrame, rule: BookRule = EQUITY_RULE,
 
 # --------------------------------------------------------------------------- legs
 
-def _leg_select():
+def buy_side(book: DataFrame) -> DataFrame:
+    """BUY rows of one book in the shape the key join expects."""
+    return _buy_side(book)
+
+
+def sell_side(book: DataFrame, rule: "BookRule", fx_bars: DataFrame | None = None,
+              how: str = "inner") -> DataFrame:
+    """SELL rows of one book; converted books carry each closing-rate bar of the sell date."""
+    return _sell_side(book, fx_bars if rule.converted else None, how)
+
+
+def attach_graded(side: DataFrame, graded: DataFrame, id_col: str) -> DataFrame:
+    """Each buy or sell row with every graded row sharing its trade_id (a trade-sized join)."""
+    return side.join(graded, F.col(id_col) == F.col("trade_id"))
+
+
+def leg_rows(joined: DataFrame, rule: "BookRule") -> DataFrame:
+    """Leg columns from a key join of buy and sell rows carrying one graded row."""
     pnl = (F.col("sell_price") - F.col("buy_price")) * F.col("_b_qty")
-    return ([F.col(f"g.{c}").alias(c) for c in GRADED_COLUMNS]
-            + [pnl.alias("pnl"), F.col("_usd").alias("pnl_usd"), "buy_trade_id",
-               "sell_trade_id", "buy_date", "sell_date", "buy_price", "sell_price",
-               "sell_notes"])
+    usd = pnl * F.col("_close") if rule.converted else pnl
+    return joined.select(*GRADED_COLUMNS, pnl.alias("pnl"), usd.alias("pnl_usd"),
+                         "buy_trade_id", "sell_trade_id", "buy_date", "sell_date", "buy_price",
+                         "sell_price", "sell_notes")
+
+
+def buy_legs(graded_buys: DataFrame, sells: DataFrame, rule: "BookRule") -> DataFrame:
+    """Legs whose graded row is the pair's buy."""
+    return leg_rows(graded_buys.join(sells, _key_condition(rule.same_day)), rule)
+
+
+def sell_legs(buys: DataFrame, graded_sells: DataFrame, rule: "BookRule") -> DataFrame:
+    """Legs whose graded row is the pair's sell (a trade that is both sides counts once)."""
+    cond = _key_condition(rule.same_day) & (F.col("buy_trade_id") != F.col("sell_trade_id"))
+    return leg_rows(buys.join(graded_sells, cond), rule)
 
 
 def book_legs(trades: DataFrame, graded: DataFrame, rule: BookRule,
@@ -181,20 +209,10 @@ def book_legs(trades: DataFrame, graded: DataFrame, rule: BookRule,
     and converted pairs without a closing rate keep a NULL ``pnl_usd``.
     """
     book = desk_trades(trades, rule.desk)
-    buys = _buy_side(book)
-    sells = _sell_side(book, fx_bars if rule.converted else None, how)
-    pnl = (F.col("sell_price") - F.col("buy_price")) * F.col("_b_qty")
-    usd = pnl * F.col("_close") if rule.converted else pnl
-    g = graded.alias("g")
-    cond = _key_condition(rule.same_day)
-
-    buy_legs = (buys.join(g, F.col("buy_trade_id") == F.col("g.trade_id"))
-                .join(sells, cond)
-                .withColumn("_usd", usd))
-    sell_legs = (buys.join(sells.join(g, F.col("sell_trade_id") == F.col("g.trade_id")),
-                           cond & (F.col("buy_trade_id") != F.col("sell_trade_id")))
-                 .withColumn("_usd", usd))
-    legs = buy_legs.select(*_leg_select()).unionByName(sell_legs.select(*_leg_select()))
+    buys = buy_side(book)
+    sells = sell_side(book, rule, fx_bars, how)
+    legs = (buy_legs(attach_graded(buys, graded, "buy_trade_id"), sells, rule)
+            .unionByName(sell_legs(buys, attach_graded(sells, graded, "sell_trade_id"), rule)))
     if how == "left":
         legs = legs.unionByName(_unpaired_rows(graded, buys, sells, rule))
     return legs

@@ -1,0 +1,18 @@
+"""Column helpers that shape the physical plan."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` so that each is evaluated once per row, however often it is read.
+
+    The optimizer inlines a projected expression into every consumer, which
+    multiplies the cost of heavy text expressions read several times. Adding
+    them through a one-row ``inline`` generator makes them generator outputs,
+    which later projections and filters read as plain attributes.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(row)))

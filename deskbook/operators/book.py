@@ -153,7 +153,8 @@ def match_trades(trades: DataFrame, rule: BookRule = EQUITY_RULE,
     """
     book = desk_trades(trades, rule.desk)
     sells = _sell_side(book, fx_bars if rule.converted else None, how)
-    pairs = _buy_side(book).join(sells, _key_condition(rule.same_day))
+    pairs = _hinted(_buy_side(book), TRADE_JOIN).join(_hinted(sells, TRADE_JOIN),
+                                                      _key_condition(rule.same_day))
     return pairs.select(
         F.col("_b_desk").alias("desk"), F.col("_b_trader").alias("trader_name"),
         F.col("_b_ticker").alias("ticker"), "buy_trade_id", "sell_trade_id", "buy_date",
@@ -174,9 +175,22 @@ def sell_side(book: DataFrame, rule: "BookRule", fx_bars: DataFrame | None = Non
     return _sell_side(book, fx_bars if rule.converted else None, how)
 
 
-def attach_graded(side: DataFrame, graded: DataFrame, id_col: str) -> DataFrame:
+# Join strategy for joins between two trade-sized relations in the batch book.
+# Both sides grow with the ledger, so a sort-merge join is the plan that holds
+# at scale; broadcasting either side only pays when it is tiny. The streaming
+# engine passes None so Spark can broadcast its small deltas.
+TRADE_JOIN = "merge"
+
+
+def _hinted(df: DataFrame, strategy: str | None) -> DataFrame:
+    return df.hint(strategy) if strategy else df
+
+
+def attach_graded(side: DataFrame, graded: DataFrame, id_col: str,
+                  strategy: str | None = None) -> DataFrame:
     """Each buy or sell row with every graded row sharing its trade_id (a trade-sized join)."""
-    return side.join(graded, F.col(id_col) == F.col("trade_id"))
+    return _hinted(side, strategy).join(_hinted(graded, strategy),
+                                        F.col(id_col) == F.col("trade_id"))
 
 
 def leg_rows(joined: DataFrame, rule: "BookRule") -> DataFrame:
@@ -188,15 +202,18 @@ def leg_rows(joined: DataFrame, rule: "BookRule") -> DataFrame:
                          "sell_price", "sell_notes")
 
 
-def buy_legs(graded_buys: DataFrame, sells: DataFrame, rule: "BookRule") -> DataFrame:
+def buy_legs(graded_buys: DataFrame, sells: DataFrame, rule: "BookRule",
+             strategy: str | None = None) -> DataFrame:
     """Legs whose graded row is the pair's buy."""
-    return leg_rows(graded_buys.join(sells, _key_condition(rule.same_day)), rule)
+    return leg_rows(_hinted(graded_buys, strategy).join(_hinted(sells, strategy),
+                                                        _key_condition(rule.same_day)), rule)
 
 
-def sell_legs(buys: DataFrame, graded_sells: DataFrame, rule: "BookRule") -> DataFrame:
+def sell_legs(buys: DataFrame, graded_sells: DataFrame, rule: "BookRule",
+              strategy: str | None = None) -> DataFrame:
     """Legs whose graded row is the pair's sell (a trade that is both sides counts once)."""
     cond = _key_condition(rule.same_day) & (F.col("buy_trade_id") != F.col("sell_trade_id"))
-    return leg_rows(buys.join(graded_sells, cond), rule)
+    return leg_rows(_hinted(buys, strategy).join(_hinted(graded_sells, strategy), cond), rule)
 
 
 def book_legs(trades: DataFrame, graded: DataFrame, rule: BookRule,
@@ -211,8 +228,10 @@ def book_legs(trades: DataFrame, graded: DataFrame, rule: BookRule,
     book = desk_trades(trades, rule.desk)
     buys = buy_side(book)
     sells = sell_side(book, rule, fx_bars, how)
-    legs = (buy_legs(attach_graded(buys, graded, "buy_trade_id"), sells, rule)
-            .unionByName(sell_legs(buys, attach_graded(sells, graded, "sell_trade_id"), rule)))
+    how_join = TRADE_JOIN
+    legs = (buy_legs(attach_graded(buys, graded, "buy_trade_id", how_join), sells, rule, how_join)
+            .unionByName(sell_legs(buys, attach_graded(sells, graded, "sell_trade_id", how_join),
+                                   rule, how_join)))
     if how == "left":
         legs = legs.unionByName(_unpaired_rows(graded, buys, sells, rule))
     return legs

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskbook.llm import language, mixing, near_text
+from deskbook.llm import language, mixing, near_text, neural_lm, quality, secrets, warc
 from deskbook.llm.shared import table
+from deskbook.session import new_run_dir
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +27,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mix of 1.5 times the corpus, weighted by source."""
     return mixing.mix(table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document: its own text, its source (the host) and the source's language section (the path)."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality.train(docs.join(labels, "doc_id"))
+    return quality.assess(docs, model, F.col("source"), F.col("lang"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into web archives and list what the archives hold."""
+    folder = new_run_dir(spark, "web-archives")
+    archives = warc.write_archives(table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    docs = table(spark, data_dir, "documents")
+    held_out = language.fold("doc_id", 10) == 0
+    model, counts = neural_lm.train(docs.where(~held_out))
+    scores = neural_lm.score(docs, model, counts)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document; sources own documents, and a source's languages are its repositories."""
+    found = secrets.find_secrets(table(spark, data_dir, "documents"), F.col("source"),
+                                 F.concat_ws("/", "source", "lang"))
+    return found.drop("live")

@@ -16,17 +16,22 @@ that only with members that are still in another group.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskbook.llm.components import components
 from deskbook.llm.shared import flat, mixed, over_slices, shingles, stored, words
 
 PARTS, PART, ERRORS = 6, 4, 1
+
+#: Texts in one block when the members of a key are compared.
+BLOCK = 512
+
 _SEEDS = np.random.default_rng(811).integers(1, 2**63, (2, PARTS * PART, 1), dtype=np.uint64) | np.uint64(1)
 _PLACES = np.arange(1, PARTS * PART + 1, dtype=np.uint64) << np.uint64(16)
 
@@ -75,6 +80,82 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
+def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join different groups of ``members`` (``index_key, doc, component``).
+
+    Under each key, every member outside the largest group is compared with all
+    members that are not in its own group. Both sides are dealt into blocks of
+    about ``BLOCK`` texts, each pair of blocks is one small piece of work, and a
+    text yields at most one link to each group, so no list of pairs arises.
+    """
+    counts = members.groupBy("index_key", "component").agg(F.count("*").alias("n"))
+    mixed_keys = (counts.groupBy("index_key")
+                  .agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                       F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("outside"))
+                  .where("outside > 0")
+                  .select("index_key", "main", F.ceil(F.col("all") / BLOCK).alias("all_blocks"),
+                          F.ceil(F.col("outside") / BLOCK).alias("outside_blocks")))
+    rows = members.join(stored(mixed_keys, "mixed-keys"), "index_key").join(sets, "doc")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc"), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    columns = ["index_key", "doc", "component", "shingles"]
+    asking = rows.where("component <> main").select(
+        *columns, F.lit(True).alias("asks"), block("outside_blocks").alias("i"), every("all_blocks").alias("j"))
+    asked = rows.select(*columns, F.lit(False).alias("asks"), every("outside_blocks").alias("i"),
+                        block("all_blocks").alias("j"))
+    cells = (asking.unionByName(asked).withColumn("cell", F.xxhash64("index_key", "i", "j"))
+             .select("cell", "doc", "component", "shingles", "asks")
+             .repartition("cell").sortWithinPartitions("cell"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            cell = batch.column("cell").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(cell)]
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                if end > start:
+                    if waiting and waiting[0].column("cell")[0].as_py() != cell[start]:
+                        yield _links_in_cell(pa.Table.from_batches(waiting), percent)
+                        waiting = []
+                    waiting.append(batch.slice(start, end - start))
+        if waiting:
+            yield _links_in_cell(pa.Table.from_batches(waiting), percent)
+
+    kind = members.schema["doc"].dataType.simpleString()
+    return cells.mapInArrow(compare, f"a {kind}, b {kind}")
+
+
+def _links_in_cell(cell: pa.Table, percent: int) -> pa.RecordBatch:
+    """For every asking text one link to each other group in which some asked text is similar enough."""
+    asks = cell["asks"].to_numpy()
+    lists = cell["shingles"].combine_chunks()
+    at, values = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy()
+    docs, (_, group) = cell["doc"], np.unique(cell["component"].to_numpy(), return_inverse=True)
+    others, askers = np.flatnonzero(~asks), np.flatnonzero(asks)
+    a, b = [], []
+    if len(others) and len(askers):
+        sizes = (at[1:] - at[:-1])[others]
+        known, place = np.unique(np.concatenate([values[at[i]:at[i + 1]] for i in others]), return_inverse=True)
+        begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        for i in askers:
+            own = values[at[i]:at[i + 1]]
+            found = np.searchsorted(known, own).clip(max=len(known) - 1)
+            mark = np.zeros(len(known), np.int32)
+            mark[found[known[found] == own]] = 1
+            both = np.add.reduceat(mark[place], begins)
+            near = others[(100 * both >= percent * (sizes + len(own) - both)) & (group[others] != group[i])]
+            for j in near[np.unique(group[near], return_index=True)[1]]:
+                a.append(i)
+                b.append(j)
+    take = docs.combine_chunks().take
+    return pa.RecordBatch.from_arrays([take(pa.array(a, pa.int64())), take(pa.array(b, pa.int64()))], names=["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group texts whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
@@ -90,9 +171,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     signed = signed.withColumnRenamed(key, "doc")
     texts = signed.groupBy("doc").agg(F.max(F.struct("n_shingles", "set_id")).alias("best")).select("doc", "best.*")
     classes = stored(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc").alias("doc"), F.first("n_shingles").alias("size"), F.first("index_keys").alias("index_keys")),
+        F.min("doc").alias("doc"), F.first("index_keys").alias("index_keys")),
         "text-classes")
-    indexed = classes.select("doc", "size", F.explode("index_keys").alias("index_key"))
+    indexed = classes.select("doc", F.explode("index_keys").alias("index_key"))
     shared = stored(indexed.groupBy("index_key").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
                     .where("n > 1").select("index_key", "first"), "shared-keys")
     members = stored(indexed.join(shared, "index_key"), "index-members")
@@ -106,23 +187,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     groups = components(links).withColumnRenamed("node", "doc")
     grouped = stored(members.join(groups, "doc", "left").select(
-        "index_key", "doc", "size", F.coalesce("component", "doc").alias("component")), "grouped-members")
-    # under each key, all but the largest group are compared with whatever is not yet in their own group
-    main = (grouped.groupBy("index_key", "component").agg(F.count("*").alias("n"))
-            .groupBy("index_key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                      F.count("*").alias("groups"))
-            .where("groups > 1").select("index_key", "main"))
-    open_members = stored(grouped.join(main, "index_key"), "open-members")
-    a = open_members.where("component <> main").select(
-        "index_key", F.col("doc").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_group"))
-    b = open_members.select("index_key", F.col("doc").alias("b"), F.col("size").alias("b_size"),
-                            F.col("component").alias("b_group"), "main")
-    rest = (a.join(b, "index_key")
-            .where("a_group <> b_group AND (b_group = main OR a < b)")
-            .where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-            .select("a", "b").distinct().join(stars.toDF("b", "a"), ["a", "b"], "left_anti")
-            .join(stars, ["a", "b"], "left_anti"))
-    links = links.unionByName(_confirmed(stored(rest, "other-pairs"), sets, percent))
+        "index_key", "doc", F.coalesce("component", "doc").alias("component")), "grouped-members")
+    links = links.unionByName(stored(_links_between_groups(grouped, sets, percent), "other-links"))
 
     groups = components(links).withColumnRenamed("node", "first")
     same = classes.select("set_id", F.col("doc").alias("first"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskbook.llm import language, mixing, near_text, neural_lm, quality, secrets, warc
+from deskbook.llm import language, mixing, near_text, near_vectors, nearest, neural_lm, pieces, quality, secrets, warc
 from deskbook.llm.shared import table
 from deskbook.session import new_run_dir
 
@@ -59,3 +59,21 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.find_secrets(table(spark, data_dir, "documents"), F.col("source"),
                                  F.concat_ws("/", "source", "lang"))
     return found.drop("live")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped by a cosine of at least 0.95."""
+    return near_vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives its text back."""
+    vocabulary = pieces.load_pieces()
+    docs = pieces.encode(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return pieces.decode(docs, vocabulary, text="decoded").select(
+        "doc_id", "tokens", F.size("tokens").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))

@@ -25,6 +25,8 @@ from deskbook.llm.shared import flat, mixed, schema_with, slices, with_columns
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _VALUES = np.random.default_rng(4).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+#: Bytes of text encoded at once.
+SLICE = 1 << 20
 _NONE = np.int32(2**31 - 1)
 _MARK = "▁"  # how a vocabulary writes a space
 
@@ -187,7 +189,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", tokens: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SLICE):
                 yield with_columns(part, **{tokens: encode_column(shared.value, part.column(text))})
 
     return docs.mapInArrow(run, schema_with(docs, [], **{tokens: T.ArrayType(T.IntegerType())}))
@@ -203,8 +205,7 @@ def decode(docs: DataFrame, pieces: Pieces, tokens: str = "tokens", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for part in slices(batch, tokens, SLICE // 4):
                 yield with_columns(part, **{text: decode_column(shared.value, part.column(tokens))})
 
     return docs.mapInArrow(run, schema_with(docs, [], **{text: T.StringType()}))

@@ -60,10 +60,12 @@ def schema_with(df: DataFrame, drop: list[str], **added: T.DataType) -> T.Struct
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``most`` bytes of text; a longer text stands alone."""
+    """Cut a batch into runs of rows with about ``most`` bytes of text (or list items); a longer one stands alone."""
     if not batch.num_rows:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes.astype(np.int64)) // most
     cuts = np.flatnonzero(np.diff(block)) + 1
     for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):

@@ -16,17 +16,3 @@ def with_computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
     return df.select("*", F.inline(F.array(row)))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores before CPU-heavy per-row work, if needed.
-
-    A small input read from few files (or one row group) arrives in fewer
-    partitions than there are cores, and narrow work then runs in one task.
-    Only then are rows redistributed round-robin; a large input already has
-    more partitions than cores and is left alone, so no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskbook.llm.shared import WORD, stored
@@ -65,13 +65,11 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
             F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)),
     }), "targets")
 
-    def same(a: DataFrame, b: DataFrame) -> Column:
-        return a["source"].eqNullSafe(b["source"])
-
     u = (F.pmod(F.xxhash64("doc", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     chance = F.col("part") / F.col("source_size")
     rank = (u / (1 - u)) / (chance / (1 - chance))
-    joined = sized.join(targets, same(sized, targets)).drop(targets["source"])
+    joined = sized.join(targets.withColumnRenamed("source", "target_source"),
+                        F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
     ranked = (joined.withColumn("rank", F.when((F.col("part") > 0) & (F.col("size") > 0), rank))
               .withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * BINS)))
 
@@ -80,8 +78,8 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     so_far = Window.partitionBy("source").orderBy("bin")
     cut = (bins.withColumn("before", F.sum("words").over(so_far) - F.col("words"))
            .where("before < part AND before + words >= part")
-           .select("source", F.col("bin").alias("cut"), (F.col("part") - F.col("before")).alias("room")))
-    placed = ranked.join(cut, same(ranked, cut), "left").drop(cut["source"])
+           .select(F.col("source").alias("cut_source"), F.col("bin").alias("cut"), (F.col("part") - F.col("before")).alias("room")))
+    placed = ranked.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
 
     edge = placed.where("bin = cut")
     in_order = Window.partitionBy("source").orderBy("rank", "size", "doc")

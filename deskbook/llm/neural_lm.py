@@ -87,14 +87,14 @@ def _fit(pairs: np.ndarray) -> np.ndarray:
     first, second = ([np.zeros_like(p) for p in parameters] for _ in range(2))
     offset, step = np.log(NOISE * noise), 0
     used = np.flatnonzero(before)
-    for turn in range(PASSES):
+    for turn in range(PASSES if len(used) else 0):
         rng.shuffle(used)
         for rows in np.array_split(used, max(1, len(used) // 128)):
             r, c, q, b = parameters
             hidden = r[rows] @ c
             true = 1 / (1 + np.exp(offset - hidden @ q.T - b))  # that a pair comes from the texts, not from noise
             # weighing contexts by the root of their count lets rare ones learn as well
-            weight = 1 / np.sqrt(before[rows] * before[rows].mean())[:, None]
+            weight = 1 / np.sqrt(before[rows] * before[used].mean())[:, None]
             slope = weight * (NOISE * before[rows][:, None] * noise * true - pairs[rows] * (1 - true)) / len(rows)
             back = slope @ q
             whole = np.zeros_like(r)

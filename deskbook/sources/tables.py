@@ -80,10 +80,12 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     rather than NULL; an empty field is NULL; a value that does not parse under
     its type fails the load (``FAILFAST``) instead of turning into NULL.
     """
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .option("header", True)
             .option("ignoreTrailingWhiteSpace", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .option("encoding", "UTF-8")
             .csv(path))
+    # the reader leaves white space that stands between quotes
+    return rows.withColumns({f.name: F.rtrim(f.name) for f in schema.fields if isinstance(f.dataType, T.StringType)})

@@ -32,8 +32,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: its own text, its source (the host) and the source's language section (the path)."""
     docs = table(spark, data_dir, "documents")
-    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality.train(docs.join(labels, "doc_id"))
+    model = quality.train(docs, table(spark, data_dir, "labels"))
     return quality.assess(docs, model, F.col("source"), F.col("lang"))
 
 

@@ -47,24 +47,30 @@ def _features(column: pa.Array) -> np.ndarray:
     return out
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", most: int = 20000,
-          penalty: float = 1e-3) -> QualityModel:
-    """Fit the document classifier on a random draw of about ``most`` labelled rows at most.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+          most: int = 20000, penalty: float = 1e-3) -> QualityModel:
+    """Fit the document classifier on a random draw of about ``most`` rows of ``labels`` at most.
 
-    Rows without text or label are ignored. With no row, or only one class, every text gets the same
-    evidence. The features of the draw, about 20 MB, are what the driver receives.
+    The draw comes before the join, so it is small enough to broadcast and no text is shuffled.
+    Rows without key, text or label are ignored, and a repeated key counts once. With no row, or only
+    one class, every text gets the same evidence. The driver receives the features of the draw, about 20 MB.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-    total = rows.count()
+    usable = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
+    total = usable.count()
+    draw = usable.sample(min(1.0, most / total), seed=5) if total else usable
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).join(
+        F.broadcast(draw), "key")
 
     def measure(part: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [part.column("label"), pa.array(list(_features(part.column("text")).astype(np.float32)),
-                                            pa.list_(pa.float32()))], names=["label", "features"])
+            [part.column("key"), part.column("label"),
+             pa.array(list(_features(part.column("text")).astype(np.float32)), pa.list_(pa.float32()))],
+            names=["key", "label", "features"])
 
-    drawn = (rows.sample(min(1.0, most / total), seed=5) if total else rows).mapInArrow(
-        over_slices("text", measure), "label double, features array<float>").toArrow()
+    kind = rows.schema["key"].dataType.simpleString()
+    drawn = rows.mapInArrow(over_slices("text", measure), f"key {kind}, label double, features array<float>"
+                            ).dropDuplicates(["key"]).toArrow()
     y = drawn["label"].to_numpy()
     if not len(y) or y.min() == y.max():
         return QualityModel(np.zeros(FEATURES), float(y.mean()) if len(y) else 0.5)

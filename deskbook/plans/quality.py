@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from deskbook.operators import book, marts
+from deskbook.operators import book, desk_daily, marts
 from deskbook.operators import quality as Q
 from deskbook.operators.quality import Check, Freshness
 from deskbook.plans.inputs import ledger, staged
+from deskbook.plans.notes import trader_drivers
 from deskbook.session import table_path
 from deskbook.sources import read_source, write_table
 
@@ -54,6 +56,16 @@ STAGED_CHECKS: list[Check] = [
     Check(WEIGHTS, ("region", "desk"), "unique_combination"),
 ]
 
+SOURCES = {"trading_books": "trade_ledger", "us_stock_metrics": "stock_bars", "forex_metrics": "fx_bars",
+           "weights_table": "target_weights"}
+SOURCE_CHECKS: list[Check] = [
+    *_nn("trading_books", "trade_id", "trade_date"),
+    Check("trading_books", ("trade_id",), "unique"),
+    *_nn("us_stock_metrics", "run_date", "ticker"),
+    *_nn("forex_metrics", "run_date", "currency_pair_name"),
+    *_nn("weights_table", "region", "desk", "target_allocation"),
+]
+
 MART = "fct_pnl_by_desk"
 MART_CHECKS: list[Check] = [
     *_nn(MART, "desk", "trade_date", "total_pnl_usd"),
@@ -81,28 +93,55 @@ def _staged_relations(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return {TRADES: s.trades, STOCK: s.stock_bars, FX: s.fx_bars, WEIGHTS: s.weights}
 
 
+def _store_failures(spark: SparkSession, relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Store the failing rows or keys of each check as a table of its name, in place of the previous one.
+
+    Returns ``check_name, relation, failures`` with the stored tables' sizes. The checks run side by side.
+    """
+    def store(check: Check) -> tuple[str, str, int]:
+        found = Q.violations(relations[check.relation], check)
+        return check.name, check.relation, write_table(found, table_path(spark, f"test_failures/{check.name}")).count()
+
+    with ThreadPoolExecutor(8) as pool:
+        return spark.createDataFrame(list(pool.map(store, checks)), "check_name string, relation string, failures long")
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 44 declared tests on the staged inputs: failures and status per test."""
-    return Q.quality_report(_staged_relations(spark, data_dir), STAGED_CHECKS)
+    """The 44 declared tests on the staged inputs: failures and status per test, failing rows stored."""
+    return Q.graded(_store_failures(spark, _staged_relations(spark, data_dir), STAGED_CHECKS))
 
 
 def store_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each test's failing rows as a table named after the test; report their sizes."""
-    relations = _staged_relations(spark, data_dir)
-    rows = []
-    for check in STAGED_CHECKS:
-        path = table_path(spark, f"test_failures/{check.name}")
-        stored = write_table(Q.violations(relations[check.relation], check), path)
-        rows.append((check.name, stored.count()))
-    schema = T.StructType([T.StructField("check_name", T.StringType(), False),
-                           T.StructField("stored_rows", T.LongType(), False)])
-    return spark.createDataFrame(rows, schema)
+    return _store_failures(spark, _staged_relations(spark, data_dir), STAGED_CHECKS).select(
+        "check_name", F.col("failures").alias("stored_rows"))
+
+
+def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tests declared on the raw sources, before staging drops early bars; failing rows are stored."""
+    relations = {name: read_source(spark, data_dir, table) for name, table in SOURCES.items()}
+    return Q.graded(_store_failures(spark, relations, SOURCE_CHECKS)).withColumnRenamed("relation", "source")
+
+
+def driver_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every row of the driver mart names a trader who occurs among the staged trades."""
+    return check_driver_mart(trader_drivers(spark, data_dir), staged(spark, data_dir).trades)
+
+
+def check_driver_mart(mart: DataFrame, trades: DataFrame) -> DataFrame:
+    """The tests declared on the driver mart; failing rows are stored, in place of the previous ones."""
+    name = "fct_trader_drivers.trader_name"
+    found = {f"{name}.not_null": Q.check_not_null(mart, "trader_name"),
+             f"{name}.relationships": Q.check_relationship(mart, "trader_name", trades, "trader_name")}
+    counts = [(check, write_table(rows, table_path(mart.sparkSession, f"test_failures/{check}")).count())
+              for check, rows in found.items()]
+    return Q.graded(mart.sparkSession.createDataFrame(counts, "check_name string, failures long"))
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared tests on the daily desk mart, including the too-narrow desk+date key."""
     s = staged(spark, data_dir)
-    mart = marts.pnl_by_desk(book.trade_pnl(s.trades, s.stock_bars, s.fx_bars))
+    mart = desk_daily.pnl_by_desk(s.trades, s.stock_bars, s.fx_bars)
     return Q.quality_report({MART: mart}, MART_CHECKS).select("check_name", "failures", "status")
 
 
@@ -219,7 +258,7 @@ def model_relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     equity = book.equity_trade_pnl(s.trades, s.stock_bars)
     fx = book.fx_trade_pnl(s.trades, s.fx_bars)
     legs = book.combine_books(equity, fx)
-    target = marts.pnl_vs_target(marts.pnl_by_desk(legs), s.weights)
+    target = marts.pnl_vs_target(desk_daily.pnl_by_desk(s.trades, s.stock_bars, s.fx_bars), s.weights)
     rels = [
         ("int_trade_pnl", legs, "stg_trading_books", s.trades, "trade_id"),
         ("int_equity_trade_pnl", equity, "int_trade_pnl", legs, "trade_id"),

@@ -2,7 +2,8 @@
 
 import pytest
 
-from deskbook.plans import books, notes, quality
+from deskbook.plans import books, models, notes, quality
+from tests import builders
 
 BANNED = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
 
@@ -14,7 +15,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", [books.equity_trade_pnl, books.fx_trade_pnl, books.trade_pnl,
                                  books.pnl_by_desk, books.pnl_vs_target, books.unmatched_trades,
                                  books.pair_fanout_by_key, notes.enrich_notes, notes.trader_drivers,
-                                 quality.quality_report])
+                                 quality.mart_checks])
 def test_no_slow_operators(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert not [b for b in BANNED if b in plan], plan
@@ -69,3 +70,17 @@ def test_book_laws(spark, small_dir):
     sums = mart.groupBy("desk", "ticker").agg(F.sum("total_pnl_usd").alias("s"))
     bad = last.join(sums, ["desk", "ticker"]).where(~F.col("cumulative_pnl_usd").eqNullSafe(F.col("s")))
     assert bad.count() == 0
+
+
+def test_failed_relation_stops_its_dependants(spark, small_dir, tmp_path):
+    trades = builders.ledger(spark, builders.WORKED_TRADES)
+    bars = [(d, t, 0, c) for d, t, _, c in builders.WORKED_STOCK]  # an open of zero has no percentages
+    tables = {"trade_ledger": trades, "stock_bars": builders.stock_bars(spark, bars),
+              "fx_bars": builders.fx_bars(spark, builders.WORKED_FX),
+              "target_weights": builders.weights(spark, builders.DEFAULT_WEIGHTS),
+              "note_lexicon": spark.read.parquet(f"{small_dir}/note_lexicon.parquet")}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    built = {r.relation: r.row_count for r in models.build_all_models(spark, str(tmp_path)).collect()}
+    assert built == {"stg_trading_books": 8, "stg_stock_metrics": 2, "stg_forex_metrics": 2, "stg_weights": 2,
+                     "int_fx_trade_pnl": 2, "int_extracted_entities": built["int_extracted_entities"]}

@@ -10,7 +10,8 @@ from deskbook.operators import quality as Q
 from deskbook.operators import staging
 from deskbook.plans import quality as jobs
 from deskbook.schemas import TARGET_WEIGHTS
-from deskbook.sources import load_seed
+from deskbook.session import table_path
+from deskbook.sources import load_seed, read_source
 from tests import builders as b
 
 D = dt.date
@@ -109,13 +110,28 @@ def test_relationships_hold(spark, small_dir):
     assert len(rows) == 4 and all(r.orphans == 0 for r in rows)
 
 
-def test_duplicate_ids_tell_repeats_from_amendments(spark):
+def test_duplicate_ids_tell_repeats_from_amendments(spark, tmp_path):
     df = b.ledger(spark, [
         (1, D(2024, 2, 1), "ana", "Equity Desk", "AAA", 10, 100, "BUY"),
         (2, D(2024, 2, 1), "ana", "Equity Desk", "AAA", 10, 100, "BUY"),
         (2, D(2024, 2, 1), "ana", "Equity Desk", "AAA", 20, 100, "BUY")])
     df = df.withColumn("booked_at", F.lit(dt.datetime(2024, 3, 1)))
     df = df.unionByName(df.where(F.col("trade_id") == 1))
-    grouped = (df.groupBy("trade_id").agg(F.count(F.lit(1)).alias("n"),
-                                          F.count_distinct(F.struct(*df.columns)).alias("v")))
-    assert {r.trade_id: (r.n, r.v) for r in grouped.collect()} == {1: (2, 1), 2: (2, 2)}
+    df.write.parquet(str(tmp_path / "trade_ledger.parquet"))
+    found = jobs.duplicate_trade_ids(spark, str(tmp_path)).collect()
+    assert {r.trade_id: (r.row_count, r.versions) for r in found} == {1: (2, 1), 2: (2, 2)}
+
+
+def test_source_checks_store_failing_rows(spark, odd_dir):
+    report = {r.check_name: r for r in jobs.source_checks(spark, odd_dir).collect()}
+    assert len(report) == 10
+    row = report["trading_books.trade_date.not_null"]
+    stored = spark.read.parquet(table_path(spark, "test_failures/trading_books.trade_date.not_null"))
+    missing = read_source(spark, odd_dir, "trade_ledger").where("trade_date IS NULL").count()
+    assert row.failures == stored.count() == missing and row.status == ("warn" if missing else "pass")
+
+
+def test_driver_mart_faults_are_counted(spark):
+    mart = spark.createDataFrame([("ana",), (None,), ("zed",), ("bo",)], "trader_name string")
+    trades = spark.createDataFrame([("ana",), ("bo",), (None,)], "trader_name string")
+    assert [(r.failures, r.status) for r in jobs.check_driver_mart(mart, trades).collect()] == [(1, "warn"), (1, "warn")]

@@ -123,6 +123,34 @@ def _key_condition(same_day: bool):
     return cond & (F.col("buy_date") <= F.col("sell_date"))
 
 
+#: How many pairs of one trader and ticker a join task should make.
+PAIRS_PER_PART = 5_000_000
+
+
+def split_keys(book: DataFrame, buys: DataFrame, sells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread each key's pairs over as many parts as their number asks for.
+
+    A sell goes to one part, by its id, and a buy to all of them, so every pair is still made once.
+    The part goes into the columns ``_b_part`` and ``_s_part``. Rows without a key pair with nothing and go.
+    """
+    most = F.count_if(F.col("trade_type") == M.BUY) * F.count_if(F.col("trade_type") == M.SELL)
+    keys = book.groupBy(F.col("trader_name").alias("_trader"), F.col("ticker").alias("_ticker")).agg(
+        (F.lit(1) + F.floor(most / PAIRS_PER_PART)).cast("int").alias("_parts"))
+
+    def with_parts(rows: DataFrame, side: str, part) -> DataFrame:
+        mine = (F.col(f"{side}_trader") == F.col("_trader")) & (F.col(f"{side}_ticker") == F.col("_ticker"))
+        return rows.join(keys, mine).withColumn(f"{side}_part", part).drop("_trader", "_ticker", "_parts")
+
+    return (with_parts(buys, "_b", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))),
+            with_parts(sells, "_s", F.pmod(F.hash("sell_trade_id"), F.col("_parts"))))
+
+
+def _pair_condition(buys: DataFrame, same_day: bool):
+    """The key condition, within parts where the sides have them."""
+    cond = _key_condition(same_day)
+    return cond & (F.col("_b_part") == F.col("_s_part")) if "_b_part" in buys.columns else cond
+
+
 def _pnl_columns(converted: bool):
     pnl = (F.col("sell_price") - F.col("buy_price")) * F.col("_b_qty")
     usd = pnl * F.col("_close") if converted else pnl
@@ -153,8 +181,8 @@ def match_trades(trades: DataFrame, rule: BookRule = EQUITY_RULE,
     """
     book = desk_trades(trades, rule.desk)
     sells = _sell_side(book, fx_bars if rule.converted else None, how)
-    pairs = _hinted(_buy_side(book), TRADE_JOIN).join(_hinted(sells, TRADE_JOIN),
-                                                      _key_condition(rule.same_day))
+    buys, sells = split_keys(book, _buy_side(book), sells)
+    pairs = _hinted(buys, TRADE_JOIN).join(_hinted(sells, TRADE_JOIN), _pair_condition(buys, rule.same_day))
     return pairs.select(
         F.col("_b_desk").alias("desk"), F.col("_b_trader").alias("trader_name"),
         F.col("_b_ticker").alias("ticker"), "buy_trade_id", "sell_trade_id", "buy_date",
@@ -205,14 +233,14 @@ def leg_rows(joined: DataFrame, rule: "BookRule") -> DataFrame:
 def buy_legs(graded_buys: DataFrame, sells: DataFrame, rule: "BookRule",
              strategy: str | None = None) -> DataFrame:
     """Legs whose graded row is the pair's buy."""
-    return leg_rows(_hinted(graded_buys, strategy).join(_hinted(sells, strategy),
-                                                        _key_condition(rule.same_day)), rule)
+    return leg_rows(_hinted(graded_buys, strategy).join(
+        _hinted(sells, strategy), _pair_condition(graded_buys, rule.same_day)), rule)
 
 
 def sell_legs(buys: DataFrame, graded_sells: DataFrame, rule: "BookRule",
               strategy: str | None = None) -> DataFrame:
     """Legs whose graded row is the pair's sell (a trade that is both sides counts once)."""
-    cond = _key_condition(rule.same_day) & (F.col("buy_trade_id") != F.col("sell_trade_id"))
+    cond = _pair_condition(buys, rule.same_day) & (F.col("buy_trade_id") != F.col("sell_trade_id"))
     return leg_rows(_hinted(buys, strategy).join(_hinted(graded_sells, strategy), cond), rule)
 
 
@@ -229,9 +257,10 @@ def book_legs(trades: DataFrame, graded: DataFrame, rule: BookRule,
     buys = buy_side(book)
     sells = sell_side(book, rule, fx_bars, how)
     how_join = TRADE_JOIN
-    legs = (buy_legs(attach_graded(buys, graded, "buy_trade_id", how_join), sells, rule, how_join)
-            .unionByName(sell_legs(buys, attach_graded(sells, graded, "sell_trade_id", how_join),
-                                   rule, how_join)))
+    graded_buys, some_sells = split_keys(book, attach_graded(buys, graded, "buy_trade_id", how_join), sells)
+    some_buys, graded_sells = split_keys(book, buys, attach_graded(sells, graded, "sell_trade_id", how_join))
+    legs = (buy_legs(graded_buys, some_sells, rule, how_join)
+            .unionByName(sell_legs(some_buys, graded_sells, rule, how_join)))
     if how == "left":
         legs = legs.unionByName(_unpaired_rows(graded, buys, sells, rule))
     return legs

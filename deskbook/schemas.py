@@ -46,6 +46,19 @@ FX_BARS = _struct(
     ("close", PRICE),
 )
 
+BAR_DELIVERIES = _struct(
+    ("delivery_id", T.LongType()),
+    ("market", T.StringType()),
+    ("run_date", T.DateType()),
+    ("instrument", T.StringType()),
+    ("open", PRICE),
+    ("high", PRICE),
+    ("low", PRICE),
+    ("close", PRICE),
+    ("volume", T.LongType()),
+    ("received_at", T.TimestampNTZType()),
+)
+
 TARGET_WEIGHTS = _struct(
     ("region", T.StringType()),
     ("desk", T.StringType()),
@@ -68,6 +81,7 @@ SOURCE_SCHEMAS = {
     "trade_ledger": TRADE_LEDGER,
     "stock_bars": STOCK_BARS,
     "fx_bars": FX_BARS,
+    "bar_deliveries": BAR_DELIVERIES,
     "target_weights": TARGET_WEIGHTS,
     "note_labels": NOTE_LABELS,
     "note_lexicon": NOTE_LEXICON,

@@ -5,6 +5,7 @@ from deskbook.sources.tables import (
     publish_view,
     read_source,
     read_stored,
+    store_for_reuse,
     write_seed_csv,
     write_table,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "publish_view",
     "read_source",
     "read_stored",
+    "store_for_reuse",
     "write_seed_csv",
     "write_table",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskbook.schemas import SOURCE_SCHEMAS
+from deskbook.session import new_run_dir
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str,
@@ -36,6 +37,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return df.sparkSession.read.parquet(path)
 
 
+def store_for_reuse(df: DataFrame, name: str) -> DataFrame:
+    """Write what several later steps read to a new folder, so that they don't repeat the work."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["trade_ledger", "stock_bars", "fx_bars", "target_weights", "note_labels", "note_lexicon"]
+TABLES = ["trade_ledger", "stock_bars", "fx_bars", "bar_deliveries", "target_weights", "note_labels", "note_lexicon"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

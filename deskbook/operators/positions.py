@@ -208,7 +208,7 @@ def mark_to_market_pnl(clean: DataFrame, deliveries: DataFrame) -> DataFrame:
     value = F.col("position") * F.col("close")
     pnl = (value + F.col("balance")).cast("decimal(25,4)")  # narrow enough for an exact product with a rate
     usd = F.when(F.col("desk") == EQUITY_DESK, pnl.cast(MONEY_SUM)).otherwise((pnl * F.col("close")).cast(MONEY_SUM))
-    daily = F.col("pnl_usd") - F.coalesce(F.lag("pnl_usd").over(by_day), F.lit(0))
+    daily = F.col("pnl_usd").cast(PNL_USD) - F.coalesce(F.lag("pnl_usd").over(by_day), F.lit(0)).cast(PNL_USD)
     return (days.select(*key, "run_date", "close", "position", value.cast("decimal(38,4)").alias("market_value"),
                         pnl.cast("decimal(38,4)").alias("pnl"), usd.alias("pnl_usd"))
             .withColumn("daily_pnl_usd", daily.cast(MONEY_SUM)))

@@ -8,11 +8,18 @@ matrix C, output vectors Q and biases b, the score of class w after class h is
 over its rows the normalised probabilities. Within a class a word has its
 smoothed share of the class's tokens, with room for words never seen.
 
-The corpus is only counted: words, then pairs of neighbouring classes, both over
-all training texts. The counts are the expectation that noise-contrastive
-estimation otherwise approaches by sampling, so training takes seconds on one
-machine whatever the size of the corpus. Scoring looks frequent words up in a
-table of fixed size; the other words of a text meet their counts in a join.
+Below the words that are classes, every word that occurs often enough has two
+vectors of its own. One replaces its class's vector where the word is the token
+before; the other moves its share within its class, depending on the class
+before. How many words have them grows with the corpus.
+
+The corpus is only counted: words, then pairs of neighbouring classes, and of
+words and neighbouring classes, all over all training texts. The counts are the
+expectation that noise-contrastive estimation otherwise approaches by sampling.
+The class model is trained on one machine in seconds whatever the size of the
+corpus; given that model, each word's vectors depend on its own counts alone,
+so the cluster fits them side by side. Scoring looks frequent words up in a
+table; the other words of a text meet their counts in a join.
 """
 
 from __future__ import annotations
@@ -34,28 +41,51 @@ CLASSES = HEAD + ENDINGS
 #: Words whose counts every task holds in memory; rarer ones are joined.
 TABLE = 1 << 18
 
+#: A word has vectors of its own from this count on, and from this share of the square root of all tokens:
+#: every task holds the vectors, some 200 bytes a word, so their number may only grow as that root.
+LEAST_COUNT, LEAST_SHARE = 20, 0.01
+
 WIDTH, NOISE, PASSES, RATE = 24, 10, 60, 0.02
+PRIOR, STEPS = 4.0, 5  # how strongly a word's vectors are held to those of its class, and Newton steps to fit them
 SMOOTHING = 0.1
 END = np.int64(1)  # stands for the end of a text among word hashes
 
 
+class ClassModel(NamedTuple):
+    """Vectors of the classes as the token before and as the next, biases of the next, and what follows from them."""
+
+    before: np.ndarray
+    after: np.ndarray
+    bias: np.ndarray
+    log_next: np.ndarray  # log10 P(class | class before)
+
+
 class NeuralModel(NamedTuple):
     """What scoring needs; see the module's text."""
 
     head: np.ndarray  # hashes of words with a class of their own, sorted
     frequent: np.ndarray  # hashes of words with a known count, sorted
     frequent_counts: np.ndarray
-    log_next: np.ndarray  # log10 P(class | class before)
+    classes: ClassModel
+    own: np.ndarray  # hashes of the other words with vectors of their own, sorted
+    own_before: np.ndarray  # their vectors as the token before, with the log of the scores' sum last
+    own_after: np.ndarray  # their vectors as the next token, with a bias last
+    log_moved: np.ndarray  # log10 of the sum of a class's moved shares, by class before and ending
     class_tokens: np.ndarray  # tokens and distinct words of each ending's class
     class_words: np.ndarray
     tokens: int
     distinct: int
 
+    @property
+    def log_next(self) -> np.ndarray:
+        return self.classes.log_next
+
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and ending of every token, with an end after each text, and the text each belongs to."""
     data, at = flat(column)
     w = words(data, at)
+    data = np.where((data >= ord("A")) & (data <= ord("Z")), data + 32, data)  # as in the words' hashes
     ending = np.zeros(len(w.hash), np.uint64)
     for k in range(1, 4):
         inside = w.end - w.start >= k
@@ -77,11 +107,11 @@ def _classes(head: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.nd
     return np.where(there, at, HEAD + endings)
 
 
-def _fit(pairs: np.ndarray) -> np.ndarray:
-    """Train on counts of class pairs; returns log10 P(class | class before)."""
+def _fit(pairs: np.ndarray) -> ClassModel:
+    """Train on counts of class pairs."""
     rng = np.random.default_rng(3)
     before = pairs.sum(axis=1)
-    noise = (pairs.sum(axis=0) + SMOOTHING) / (pairs.sum() + SMOOTHING * CLASSES)
+    noise = _noise(pairs)
     r, q = (rng.normal(0, 0.1, (CLASSES, WIDTH)) for _ in range(2))
     parameters = [r, np.eye(WIDTH), q, np.log(noise)]
     first, second = ([np.zeros_like(p) for p in parameters] for _ in range(2))
@@ -108,14 +138,83 @@ def _fit(pairs: np.ndarray) -> np.ndarray:
     r, c, q, b = parameters
     scores = r @ c @ q.T + b
     scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    log_next = ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    return ClassModel(r @ c, q, b, log_next)
+
+
+def _noise(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.sum(axis=0) + SMOOTHING) / (pairs.sum() + SMOOTHING * CLASSES)
+
+
+def _moves(seen: np.ndarray, noise: np.ndarray, start: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """For each row, the vector v for which scores ``start + v . x`` best tell ``seen`` from ``noise`` counts."""
+    squares = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+    v = np.zeros((len(seen), x.shape[1]))
+    for _ in range(STEPS):
+        true = 1 / (1 + np.exp(-np.clip(start + v @ x.T, -30, 30)))
+        slope = (seen * (1 - true) - noise * true) @ x - PRIOR * v
+        bend = ((seen + noise) * true * (1 - true)).astype(np.float32) @ squares.astype(np.float32)
+        step = np.linalg.solve(bend.reshape(len(v), *x.shape[1:] * 2) + PRIOR * np.eye(x.shape[1]), slope[:, :, None])[:, :, 0]
+        v += step / np.maximum(1, np.linalg.norm(step, axis=1, keepdims=True) / 2)
+    return v
+
+
+def _own_vectors(seen: DataFrame, classes: ClassModel, pairs: np.ndarray, endings: np.ndarray,
+                 shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``own_before`` and ``own_after`` of a model, from counts of words with neighbouring classes (``pair, n``)."""
+    shared = seen.sparkSession.sparkContext.broadcast((classes, _noise(pairs), pairs[:, HEAD:], endings, shares))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, noise, into, ending, share = shared.value
+        beside = np.hstack([model.before, np.ones((CLASSES, 1))])
+        for part in (b.slice(k, 256) for b in batches for k in range(0, b.num_rows, 256)):
+            row, near = part.column("row").to_numpy(), part.column("near")
+            near_class, n = (near.flatten().field(k).to_numpy() for k in (0, 1))
+            counts = np.zeros((len(row), CLASSES))
+            counts[np.repeat(np.arange(len(row)), np.diff(near.offsets.to_numpy())), near_class] = n
+            word, is_before = row // 2, row % 2 == 1
+            out = np.zeros((len(row), WIDTH + 1), np.float32)
+            if is_before.any():
+                c, of_class = counts[is_before], model.before[HEAD + ending[word[is_before]]]
+                scores = of_class @ model.after.T + model.bias
+                v = of_class + _moves(c, NOISE * c.sum(axis=1, keepdims=True) * noise, scores - np.log(NOISE * noise), model.after)
+                scores = v @ model.after.T + model.bias
+                top = scores.max(axis=1, keepdims=True)
+                out[is_before] = np.hstack([v, top + np.log(np.exp(scores - top).sum(axis=1, keepdims=True))])
+            if not is_before.all():
+                w = word[~is_before]
+                expected = into[:, ending[w]].T * share[w][:, None]
+                out[~is_before] = _moves(counts[~is_before], NOISE * expected, np.full(expected.shape, -np.log(NOISE)), beside)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("row"), pa.FixedSizeListArray.from_arrays(pa.array(out.ravel()), WIDTH + 1).cast(
+                    pa.list_(pa.float32()))], names=["row", "vector"])
+
+    near = F.struct((F.col("pair") % CLASSES).cast("int").alias("class"), "n")
+    found = (seen.groupBy(F.floor(F.col("pair") / CLASSES).cast("long").alias("row")).agg(F.collect_list(near).alias("near"))
+             .mapInArrow(fit, "row long, vector array<float>").toArrow())
+    vectors = np.zeros((2 * len(endings), WIDTH + 1), np.float32)
+    if found.num_rows:
+        vectors[found["row"].to_numpy()] = found["vector"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH + 1)
+    return vectors[1::2], vectors[::2]
+
+
+def _log_moved(classes: ClassModel, own_after: np.ndarray, endings: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    total = np.ones((CLASSES, ENDINGS))
+    order = np.argsort(endings, kind="stable")
+    for rows in np.array_split(order, max(1, len(order) // 4096)):
+        for e in np.unique(endings[rows]):
+            own = rows[endings[rows] == e]
+            moved = np.exp(classes.before @ own_after[own, :WIDTH].T + own_after[own, WIDTH])
+            total[:, e] += (moved - 1) @ shares[own]
+    return np.log10(total)
 
 
 def train(docs: DataFrame, text: str = "text") -> tuple[NeuralModel, DataFrame]:
     """Learn from all texts of ``docs``; returns the model and the count of every word (``word, c``).
 
-    The driver receives the table of frequent words and the counts of class
-    pairs, at most about 20 MB for a corpus of any size.
+    The driver receives the table of frequent words, the counts of class pairs
+    and the words' own vectors: about 20 MB, and 200 bytes for each word that
+    has vectors.
     """
     texts = docs.select(F.col(text).alias("text"))
 
@@ -129,35 +228,62 @@ def train(docs: DataFrame, text: str = "text") -> tuple[NeuralModel, DataFrame]:
 
     counts = stored(texts.mapInArrow(count, "word long, ending short, c long")
                     .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("c").alias("c")), "word-counts")
-    frequent = counts.orderBy(F.desc("c"), "word").limit(TABLE).toArrow()
+    class_tokens, class_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
+    for row in counts.groupBy("ending").agg(F.sum("c").alias("c"), F.count("*").alias("n")).collect():
+        class_tokens[row["ending"]], class_words[row["ending"]] = row["c"], row["n"]
+    tokens, distinct = int(class_tokens.sum()), int(class_words.sum())
+    least = max(LEAST_COUNT, LEAST_SHARE * tokens ** 0.5)
+    frequent = counts.orderBy(F.desc("c"), "word").limit(max(TABLE, counts.where(F.col("c") >= least).count())).toArrow()
     word, ending, c = (frequent[k].to_numpy() for k in ("word", "ending", "c"))
     top = np.arange(min(HEAD, len(word)))
     if END in word and END not in word[top]:
         top[-1] = np.flatnonzero(word == END)[0]
     head = np.sort(word[top])
 
-    class_tokens, class_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for row in counts.groupBy("ending").agg(F.sum("c").alias("c"), F.count("*").alias("n")).collect():
-        class_tokens[row["ending"]], class_words[row["ending"]] = row["c"], row["n"]
-    tokens, distinct = int(class_tokens.sum()), int(class_words.sum())
     np.subtract.at(class_tokens, ending[top], c[top])
     np.subtract.at(class_words, ending[top], 1)
+    order = np.argsort(word)
+    word, ending, c = word[order], ending[order], c[order]
+    chosen = (c >= least) & ~_place(head, word)[1]
+    own, own_ending = word[chosen], ending[chosen].astype(np.int64)
+    shares = (c[chosen] + SMOOTHING) / (class_tokens + SMOOTHING * (class_words + 1))[own_ending]
+    shared = docs.sparkSession.sparkContext.broadcast((head, own))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(CLASSES * CLASSES, np.int64)
+        """Pairs of classes, numbered below zero, and of words and classes: the class before, then the class after."""
+        head, own = shared.value
+        dense, sparse, size = np.zeros(CLASSES * CLASSES, np.int64), [], 0
+
+        def counted(pairs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, endings, _ = _tokens(part.column("text"))
-                own += np.bincount(_after(head, hashes, endings), minlength=len(own))
-        some = np.flatnonzero(own)
-        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(own[some])], names=["pair", "n"])
-
-    seen = texts.mapInArrow(pair, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+                after = _after(head, hashes, endings)
+                dense += np.bincount(after, minlength=len(dense))
+                at, there = _place(own, hashes)
+                here = np.flatnonzero(there)  # never the last token, which is an end
+                sparse += [2 * at[here] * CLASSES + after[here] // CLASSES,
+                           (2 * at[here] + 1) * CLASSES + after[here + 1] % CLASSES]
+                size += 2 * len(here)
+                if size > 4 << 20:
+                    yield counted(*np.unique(np.concatenate(sparse), return_counts=True))
+                    sparse, size = [], 0
+        if size:
+            yield counted(*np.unique(np.concatenate(sparse), return_counts=True))
+        some = np.flatnonzero(dense)
+        yield counted(some - len(dense), dense[some])
+
+    seen = stored(texts.mapInArrow(pair, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "neighbours")
+    dense = seen.where("pair < 0").toArrow()
     pairs = np.zeros(CLASSES * CLASSES)
-    pairs[seen["pair"].to_numpy()] = seen["n"].to_numpy()
-    order = np.argsort(word)
-    model = NeuralModel(head, word[order], c[order], _fit(pairs.reshape(CLASSES, CLASSES)), class_tokens, class_words,
-                        tokens, distinct)
+    pairs[dense["pair"].to_numpy()] = dense["n"].to_numpy()  # numbers below zero count from the end
+    pairs = pairs.reshape(CLASSES, CLASSES)
+    classes = _fit(pairs)
+    own_before, own_after = _own_vectors(seen.where("pair >= 0"), classes, pairs, own_ending, shares)
+    model = NeuralModel(head, word, c, classes, own, own_before, own_after,
+                        _log_moved(classes, own_after, own_ending, shares), class_tokens, class_words, tokens, distinct)
     return model, counts.select("word", "c")
 
 
@@ -167,6 +293,21 @@ def _after(head: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.ndar
     return np.concatenate([_classes(head, np.array([END]), np.array([0])), classes[:-1]]) * CLASSES + classes
 
 
+def _log_fit(m: NeuralModel, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Log10 probability of every token's class, and how far the token before moves the word's share of it."""
+    after = _after(m.head, hashes, endings)
+    before, classes = after // CLASSES, after % CLASSES
+    fit = m.log_next.ravel()[after].astype(float)
+    at, there = _place(m.own, hashes)
+    here = np.flatnonzero(there)
+    mine, following = m.own_before[at[here]], classes[here + 1]
+    fit[here + 1] = (np.einsum("ij,ij->i", mine[:, :WIDTH], m.classes.after[following]) + m.classes.bias[following]
+                     - mine[:, WIDTH]) / np.log(10)
+    mine = m.own_after[at[here]]
+    fit[here] += (np.einsum("ij,ij->i", mine[:, :WIDTH], m.classes.before[before[here]]) + mine[:, WIDTH]) / np.log(10)
+    return fit - np.where(classes < HEAD, 0, m.log_moved[before, endings])
+
+
 def score(docs: DataFrame, model: NeuralModel, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of whole texts, by the model and by word frequency alone.
 
@@ -188,7 +329,7 @@ def score(docs: DataFrame, model: NeuralModel, counts: DataFrame, key: str = "do
                 log_count = np.zeros(len(hashes))
                 log_count[known] = np.log10(m.frequent_counts[at[known]] + SMOOTHING)
                 own_class = _place(m.head, hashes)[1]
-                fit = m.log_next.ravel()[_after(m.head, hashes, endings)] - np.where(own_class, 0, within[endings])
+                fit = _log_fit(m, hashes, endings) - np.where(own_class, 0, within[endings])
                 fit = fit + np.where(own_class, 0, log_count)
                 n = part.num_rows
                 keys = part.column("doc")

@@ -31,7 +31,8 @@ KINDS = (
 #: A value in the hands of more owners than this is a copied example.
 MOST_OWNERS = 2
 
-#: Bits per character below which a value is a word or a placeholder rather than a key.
+#: Bits per character below which a value is a placeholder rather than a key. A value of n characters has
+#: log2(n) at most, so one of fewer than 16 needs the same share of what its length allows.
 LEAST_ENTROPY = 3.0
 
 REPLACEMENT = "[secret]"
@@ -41,6 +42,10 @@ def _entropy(value: str) -> float:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
 
 
+def _looks_random(value: str) -> bool:
+    return _entropy(value) >= LEAST_ENTROPY * min(1.0, math.log2(len(value)) / 4)
+
+
 def _scan(text: str) -> list[tuple[int, int, int, int, bool]]:
     """Start, place of the kind, end, hash of the value and whether it looks random, in order."""
     found = []
@@ -49,7 +54,7 @@ def _scan(text: str) -> list[tuple[int, int, int, int, bool]]:
             value = m[group]
             if len(value) >= least:
                 code = int.from_bytes(hashlib.sha256(value.encode("utf-8", "replace")).digest()[:8], "big", signed=True)
-                found.append((m.start(), k, m.end(), code, _entropy(value) >= LEAST_ENTROPY))
+                found.append((m.start(), k, m.end(), code, _looks_random(value)))
     return sorted(found)
 
 

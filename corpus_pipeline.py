@@ -17,8 +17,14 @@ from deskbook.llm.shared import stored, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined; rows come back unchanged."""
-    labelled = language.identify(docs, language.train(docs))
+    """Drop documents whose language cannot be determined; rows come back unchanged.
+
+    Without any labelled document no language can be learned; then only texts without a letter are dropped.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = language.identify(docs, model)
     # the operator replaces columns of its own names, so only the input's columns are taken back
     return labelled.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 

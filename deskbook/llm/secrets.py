@@ -5,6 +5,10 @@ corpus can: an example is copied by many owners, a live credential appears with
 one. Every candidate's value is hashed, the hashes are counted by distinct
 owners and repositories over the whole corpus, and only values that are rare
 and look random are called live.
+
+Three kinds of candidates are counted and listed for every text. Others, and
+bare repeats of a value that is live elsewhere, are judged by the same owners
+and listed where they are live.
 """
 
 from __future__ import annotations
@@ -13,7 +17,9 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +34,20 @@ KINDS = (
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
 
+#: Further candidates, listed only if they are live: key blocks, and tokens known by how they begin.
+MORE_KINDS = (
+    ("block", re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:(?!-----)[\s\S])+-----END [A-Z0-9 ]+-----"), 0, 64),
+    ("prefix", re.compile(r"(?<![A-Za-z0-9])(?:gh[opsur]_|github_pat_|glpat-|xox[abeoprs]-|[rs]k_live_|sk-|AIza|ASIA|npm_|"
+                          r"pypi-|hf_|SG\.|dop_v1_|eyJ)[A-Za-z0-9_.-]+"), 0, 20),
+)
+REPEAT = "repeat"
+
+#: What a value without a mark can look like: a run of the characters that values consist of.
+_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+
+#: Places of the filter that tells which runs may be live values.
+FILTER = 1 << 24
+
 #: A value in the hands of more owners than this is a copied example.
 MOST_OWNERS = 2
 
@@ -46,19 +66,67 @@ def _looks_random(value: str) -> bool:
     return _entropy(value) >= LEAST_ENTROPY * min(1.0, math.log2(len(value)) / 4)
 
 
-def _scan(text: str) -> list[tuple[int, int, int, int, bool]]:
+def _code(value: str) -> int:
+    return int.from_bytes(hashlib.sha256(value.encode("utf-8", "replace")).digest()[:8], "big", signed=True)
+
+
+def _matches(text: str, kinds: tuple) -> list[tuple[int, int, int, int, bool]]:
     """Start, place of the kind, end, hash of the value and whether it looks random, in order."""
     found = []
-    for k, (_, pattern, group, least) in enumerate(KINDS):
+    for k, (_, pattern, group, least) in enumerate(kinds):
         for m in pattern.finditer(text):
             value = m[group]
             if len(value) >= least:
-                code = int.from_bytes(hashlib.sha256(value.encode("utf-8", "replace")).digest()[:8], "big", signed=True)
-                found.append((m.start(), k, m.end(), code, _looks_random(value)))
+                found.append((m.start(), k, m.end(), _code(value), _looks_random(value)))
     return sorted(found)
 
 
-_SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("value", pa.int64()), ("random", pa.bool_())])
+def _scan(text: str) -> list[tuple[int, int, int, int, bool]]:
+    return _matches(text, KINDS)
+
+
+def _outside(found: list[tuple], taken: list[tuple]) -> list[tuple]:
+    """Those of ``found`` that do not begin inside a span of ``taken``; both are in order."""
+    out, at, end = [], 0, 0
+    for f in found:
+        while at < len(taken) and taken[at][0] <= f[0]:
+            end = max(end, taken[at][2])
+            at += 1
+        if f[0] >= end:
+            out.append(f)
+    return out
+
+
+def _scan_more(text: str, base: list[tuple]) -> list[tuple[int, int, int, int, bool]]:
+    return _outside(_matches(text, MORE_KINDS), base)
+
+
+def _repeats(text: str, maybe_live: np.ndarray) -> list[tuple[int, int, int, int, bool]]:
+    """Runs that may be live values: as they stand, without final dots, or what follows an equals sign."""
+    found = []
+    for m in _RUN.finditer(text):
+        whole = m[0]
+        short = whole.rstrip(".")
+        for value in dict.fromkeys((whole, short, short[short.rfind("=", 0, -2) + 1:])):
+            code = _code(value)
+            if maybe_live[code % FILTER]:
+                start = m.start() + whole.index(value)
+                found.append((start, len(MORE_KINDS), start + len(value), code, True))
+                break
+    return found
+
+
+_SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("value", pa.int64()), ("random", pa.bool_()),
+                   ("more", pa.string())])
+
+
+def _holders(values: DataFrame) -> DataFrame:
+    """Owners and repositories of every value that is marked as a secret somewhere, and whether it looks random."""
+    state = [F.max("marked").alias("marked"), F.max("random").alias("random")]
+    return (values.groupBy("value", "owner", "repository").agg(*state)
+            .groupBy("value", "owner").agg(F.count("*").alias("repositories"), *state)
+            .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), *state)
+            .where("marked"))
 
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column, key: str = "doc_id",
@@ -66,44 +134,73 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, key: str =
     """Every row's secrets and what the corpus says about them.
 
     Returns ``key``, the number of each kind (``n_assign, n_access, n_hex``),
-    ``base_sha256`` and ``spans`` (``kind:start:end`` in code points, joined by
-    commas), ``n_live, n_example``, and ``live``, the spans of live secrets.
-    Null texts are empty. A null owner or repository counts as one of its own
-    name. Rows that repeat a key are judged one by one.
+    ``base_sha256`` of their spans, ``spans`` (``kind:start:end`` in code points,
+    joined by commas; those of the three kinds first, then others that are
+    live), ``n_live, n_example``, and ``live``, the spans of live secrets. Null
+    texts are empty. A null owner or repository counts as one of its own name.
+    Rows that repeat a key are judged one by one.
     """
-    def scan(part: pa.RecordBatch) -> pa.RecordBatch:
-        counts, sums, spans, values = [[], [], []], [], [], []
-        for t in part.column("text").to_pylist():
-            found = _scan(t or "")
-            for k, column in enumerate(counts):
-                column.append(sum(f[1] == k for f in found))
-            spans.append(",".join(f"{KINDS[k][0]}:{start}:{end}" for start, k, end, *_ in found))
-            sums.append(hashlib.sha256(spans[-1].encode()).hexdigest())
-            values.append([{"start": s, "stop": e, "value": v, "random": r} for s, _, e, v, r in found])
-        return pa.RecordBatch.from_arrays(
-            [part.column(0), part.column(1), part.column(2), *(pa.array(c, pa.int64()) for c in counts),
-             pa.array(sums, pa.string()), pa.array(spans, pa.string()), pa.array(values, pa.list_(_SPAN))],
-            names=["doc", "owner", "repository", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "found"])
-
-    kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
                        F.coalesce(repository.cast("string"), F.lit("")).alias("repository"), F.col(text).alias("text"))
-    scanned = stored(rows.mapInArrow(over_slices("text", scan), (
+
+    def mark(part: pa.RecordBatch) -> pa.RecordBatch:
+        values = [(o, r, f[3], f[4]) for o, r, t in zip(*(part.column(k).to_pylist() for k in ("owner", "repository", "text")))
+                  for base in [_scan(t or "")] for f in base + _scan_more(t or "", base)]
+        columns = zip(*values) if values else [()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            columns, (pa.string(), pa.string(), pa.int64(), pa.bool_()))], names=["owner", "repository", "value", "random"])
+
+    live = (F.col("owners") <= MOST_OWNERS) & F.col("random")
+    marked = rows.mapInArrow(over_slices("text", mark), "owner string, repository string, value long, random boolean")
+    places = (_holders(marked.withColumn("marked", F.lit(True))).where(live)
+              .select(F.pmod("value", F.lit(FILTER)).cast("int").alias("place")).distinct().toArrow())
+    maybe_live = np.zeros(FILTER, bool)
+    maybe_live[places["place"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(maybe_live) if places.num_rows else None)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maybe_live = None if shared.value is None else np.unpackbits(shared.value)
+        names = [name for name, *_ in MORE_KINDS] + [REPEAT]
+
+        def one(part: pa.RecordBatch) -> pa.RecordBatch:
+            counts, sums, spans, values = [[], [], []], [], [], []
+            for t in part.column("text").to_pylist():
+                found = _scan(t or "")
+                more = _scan_more(t or "", found)
+                if maybe_live is not None:
+                    more += _outside(_repeats(t or "", maybe_live), sorted(found + more))
+                for k, column in enumerate(counts):
+                    column.append(sum(f[1] == k for f in found))
+                spans.append(",".join(f"{KINDS[k][0]}:{start}:{end}" for start, k, end, *_ in found))
+                sums.append(hashlib.sha256(spans[-1].encode()).hexdigest())
+                values.append([{"start": s, "stop": e, "value": v, "random": r, "more": None} for s, _, e, v, r in found]
+                              + [{"start": s, "stop": e, "value": v, "random": r, "more": names[k]} for s, k, e, v, r in more])
+            return pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), part.column(2), *(pa.array(c, pa.int64()) for c in counts),
+                 pa.array(sums, pa.string()), pa.array(spans, pa.string()), pa.array(values, pa.list_(_SPAN))],
+                names=["doc", "owner", "repository", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "found"])
+
+        yield from over_slices("text", one)(batches)
+
+    kind = docs.schema[key].dataType.simpleString()
+    scanned = stored(rows.mapInArrow(scan, (
         f"doc {kind}, owner string, repository string, n_assign long, n_access long, n_hex long, base_sha256 string, "
-        "spans string, found array<struct<start:int,stop:int,value:long,random:boolean>>")), "secret-spans")
-    scanned = scanned.withColumn("row_key", F.xxhash64("doc", "spans"))
-    values = scanned.where("size(found) > 0").select("row_key", "owner", "repository", F.explode("found").alias("f"))
-    holders = stored(values.select("f.value", "owner", "repository").distinct()
-                     .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-                     .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")),
+        "spans string, found array<struct<start:int,stop:int,value:long,random:boolean,more:string>>"))
+        .withColumn("row_key", F.monotonically_increasing_id()), "secret-spans")
+    values = scanned.where("size(found) > 0").select("row_key", "owner", "repository", F.explode("found").alias("f")).select(
+        "row_key", "owner", "repository", "f.*")
+    holders = stored(_holders(values.withColumn("marked", ~F.col("more").eqNullSafe(REPEAT))).drop("random", "marked"),
                      "secret-holders")
-    live = (F.col("owners") <= MOST_OWNERS) & F.col("random")
-    judged = (values.select("row_key", "f.*").distinct().join(holders, "value")
+    judged = (values.drop("owner", "repository").join(holders, "value")
               .groupBy("row_key").agg(F.count_if(live).alias("n_live"),
                                       F.count_if(F.col("owners") > MOST_OWNERS).alias("n_example"),
-                                      F.sort_array(F.collect_list(F.when(live, F.struct("start", "stop")))).alias("live")))
+                                      F.sort_array(F.collect_list(F.when(live, F.struct("start", "stop")))).alias("live"),
+                                      F.sort_array(F.collect_list(F.when(live & F.col("more").isNotNull(), F.struct(
+                                          "start", "stop", "more")))).alias("others")))
+    others = F.transform("others", lambda x: F.concat_ws(":", x["more"], x["start"], x["stop"]))
     return (scanned.join(judged, "row_key", "left").select(
-        F.col("doc").alias(key), "n_assign", "n_access", "n_hex", "base_sha256", "spans",
+        F.col("doc").alias(key), "n_assign", "n_access", "n_hex", "base_sha256",
+        F.concat_ws(",", F.when(F.col("spans") != "", F.col("spans")), others).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_example", F.lit(0)).alias("n_example"), "live"))
 
 

@@ -81,9 +81,9 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, key: st
     sums = sums.where(F.col("size") >= revisit_from)
     shared = stored(sums.groupBy("digest").agg(F.min("page").alias("refers_to"), F.count("*").alias("n"))
                     .where("n > 1").select("digest", "refers_to"), "shared-payloads")
-    copies = sums.join(shared, "digest").where("page > refers_to").select("page", "refers_to").distinct()
-    rows = pages.select(F.col(key).cast("long").alias("page"), F.col(url).alias("url"), F.col(html).alias("html")).join(
-        copies, "page", "left")
+    copies = sums.join(shared, "digest").where("page > refers_to").select("page", "digest", "refers_to").distinct()
+    rows = pages.select(F.col(key).cast("long").alias("page"), F.col(url).alias("url"), F.col(html).alias("html"),
+                        F.sha1(payload).alias("digest")).join(copies, ["page", "digest"], "left")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,3 +62,11 @@ def test_nearest_vectors(vectors):
     assert hits >= 0.9 * 600
     few = nearest.nearest(table.where("vec_id < 5 OR vec_id >= 600"), table["vec_id"] == 0).collect()
     assert len(few) == 4 and nearest.nearest(table.where("false"), table["vec_id"] == 0).count() == 0
+
+
+def test_pages_that_share_a_number_keep_their_own_payloads(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "one"), (2, "u", "two"), (3, "u", "one"), (3, "u", "two"), (3, "u", "own")],
+                                  "page_id long, url string, html string")
+    out = warc.read_archives(warc.write_archives(pages, (tmp_path / "archives").as_uri())).collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.html or "") for r in out) == [
+        (1, 0, "one"), (2, 0, "two"), (3, 0, "own"), (3, 1, ""), (3, 2, "")]

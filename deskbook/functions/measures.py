@@ -2,7 +2,7 @@
 
 All are built-in Spark expressions, so they stay inside whole-stage codegen.
 ``p`` is the trade price, ``o`` the day's open and ``c`` its close. Sides other
-than exactly ``BUY`` or ``SELL`` get NULL percentages and the neutral labels.
+than exactly ``BUY`` or ``SELL`` get NULL percentages and NULL labels.
 """
 
 from __future__ import annotations
@@ -76,18 +76,19 @@ def _worse(side: Column, p: Column, ref: Column) -> Column:
     return ((side == BUY) & (p > ref)) | ((side == SELL) & (p < ref))
 
 
+def _label(side: Column, better: Column, worse: Column, names: tuple[str, str, str]) -> Column:
+    """One of three labels; NULL for a side that is neither bought nor sold."""
+    return F.when(side.isin(BUY, SELL), F.when(better, names[0]).when(worse, names[1]).otherwise(names[2]))
+
+
 def vs_open_label(side: Column, p: Column, o: Column) -> Column:
-    """Better / worse than open; ties, NULLs and other sides are 'Equal to open'."""
-    return (F.when(_better(side, p, o), BETTER_THAN_OPEN)
-            .when(_worse(side, p, o), WORSE_THAN_OPEN)
-            .otherwise(EQUAL_TO_OPEN))
+    """Better / worse than open; ties and NULL prices are 'Equal to open'."""
+    return _label(side, _better(side, p, o), _worse(side, p, o), (BETTER_THAN_OPEN, WORSE_THAN_OPEN, EQUAL_TO_OPEN))
 
 
 def vs_close_label(side: Column, p: Column, c: Column) -> Column:
-    """Better / worse than close; ties, NULLs and other sides are 'Equal to close'."""
-    return (F.when(_better(side, p, c), BETTER_THAN_CLOSE)
-            .when(_worse(side, p, c), WORSE_THAN_CLOSE)
-            .otherwise(EQUAL_TO_CLOSE))
+    """Better / worse than close; ties and NULL prices are 'Equal to close'."""
+    return _label(side, _better(side, p, c), _worse(side, p, c), (BETTER_THAN_CLOSE, WORSE_THAN_CLOSE, EQUAL_TO_CLOSE))
 
 
 def price_grade(side: Column, p: Column, o: Column, c: Column) -> Column:
@@ -95,9 +96,8 @@ def price_grade(side: Column, p: Column, o: Column, c: Column) -> Column:
 
     High, low and volume play no part.
     """
-    return (F.when(_better(side, p, o) & _better(side, p, c), BEST_PRICE)
-            .when(_worse(side, p, o) & _worse(side, p, c), WORST_PRICE)
-            .otherwise(MIDDLE_PRICE))
+    return _label(side, _better(side, p, o) & _better(side, p, c), _worse(side, p, o) & _worse(side, p, c),
+                  (BEST_PRICE, WORST_PRICE, MIDDLE_PRICE))
 
 
 def region_of(ticker: Column) -> Column:

@@ -42,7 +42,7 @@ def grade_trades(book: DataFrame, bars: DataFrame, how: str = "inner") -> DataFr
     ``bars`` is in the shape of :func:`standard_bars` (bar_desk, instrument,
     run_date, bar_open, bar_close); a trade meets the bars of its own desk.
     A repeated bar repeats the row; with ``how='left'`` a trade with no bar
-    keeps NULL open and close, NULL percentages and the neutral labels.
+    keeps NULL open and close, NULL percentages and, if bought or sold, the neutral labels.
     """
     return _grade(book, bars, how)
 

@@ -118,6 +118,21 @@ def test_null_open_is_neutral(spark):
     assert r.price_performance == "Middle price of day"
 
 
+def test_other_sides_have_no_labels(spark):
+    day, later = D(2024, 2, 1), D(2024, 2, 2)
+    sides = ["HOLD", "buy", None, "BUY"]
+    trades = staging.stage_trades(b.ledger(spark, [
+        (10 * i + k, (day, later)[k], "ana", "Equity Desk", "AAA", 10, 99, side) for i, side in enumerate(sides) for k in (0, 1)]))
+    bars = staging.stage_stock_bars(b.stock_bars(spark, [(day, "AAA", 100, 102)]))
+    rows = book.equity_trade_pnl(trades, bars, "left").collect()
+    labels = {r.trade_id: (r.vs_open_price, r.vs_close_price, r.price_performance) for r in rows}
+    nothing = (None, None, None)
+    assert labels == {**{10 * i + k: nothing for i in range(3) for k in (0, 1)},
+                      30: ("Better than open", "Better than close", "Best price of day"),
+                      31: ("Equal to open", "Equal to close", "Middle price of day")}
+    assert {str(r.market_daily_performance_pct) for r in rows if r.trade_date == day} == {"2.00"}
+
+
 def test_half_way_rounds_away_from_zero(spark):
     trades = staging.stage_trades(b.ledger(spark, [
         (1, D(2024, 2, 1), "ana", "Equity Desk", "AAA", 10, 199.99, "BUY")]))

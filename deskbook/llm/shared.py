@@ -98,12 +98,15 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Split every text at white space and hash its words, with A-Z lower-cased."""
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE, fold: bool = True) -> Words:
+    """Split every text at white space, or at the bytes marked in ``separators``, and hash its words.
+
+    With ``fold`` A-Z count as a-z.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, none.astype(np.uint64), np.zeros(len(offsets), np.int64))
-    gap = _SPACE[data]
+    gap = separators[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[True], gap[:-1]]) | edge[:-1]
@@ -117,7 +120,8 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     powers = np.concatenate([[np.uint64(1)], np.cumprod(np.full(int(length.max()), _BASE))])
     begins = np.concatenate([[0], np.cumsum(length)])
     place = np.arange(begins[-1]) - np.repeat(begins[:-1], length)
-    terms = _BYTE_VALUES[_LOWER[data[~gap]]] * powers[place]
+    letters = data[~gap]
+    terms = _BYTE_VALUES[_LOWER[letters] if fold else letters] * powers[place]
     return Words(start, end, mixed(np.add.reduceat(terms, begins[:-1])), first)
 
 

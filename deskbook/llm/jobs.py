@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskbook.llm import language, mixing, near_text, near_vectors, nearest, neural_lm, pieces, quality, secrets, warc
+from deskbook.llm import (language, mixing, near_text, near_vectors, nearest, neural_lm, periodic, pieces, quality, secrets,
+                          warc)
 from deskbook.llm.shared import table
 from deskbook.session import new_run_dir
 
@@ -76,3 +77,14 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = pieces.encode(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     return pieces.decode(docs, vocabulary, text="decoded").select(
         "doc_id", "tokens", F.size("tokens").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskbook.llm import (language, mixing, near_text, near_vectors, nearest, neural_lm, periodic, pieces, quality, secrets,
-                          warc)
+from deskbook.llm import (collocations, language, mixing, near_text, near_vectors, nearest, neural_lm, periodic, pieces, quality,
+                          secrets, templates, warc)
 from deskbook.llm.shared import table
 from deskbook.session import new_run_dir
 
@@ -88,3 +88,13 @@ def repetitions(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
         F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return templates.extract_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmest phrases of two to four words in every language of the documents."""
+    return collocations.collocations(table(spark, data_dir, "documents"))

@@ -266,13 +266,31 @@ def book_legs(trades: DataFrame, graded: DataFrame, rule: BookRule,
     return legs
 
 
+def paired_ids(buys: DataFrame, sells: DataFrame, rule: BookRule) -> DataFrame:
+    """The column ``id``: buys and sells that have a counterpart, found without building pairs.
+
+    A buy pairs if its key's last sell is not earlier, and a sell if the first
+    buy is not later, so every row meets one row per key (and day, where pairs
+    are of one day).
+    """
+    day = {"buy": ["buy_date"], "sell": ["sell_date"]} if rule.same_day else {"buy": [], "sell": []}
+    found = []
+    for rows, others, own, other, edge in ((buys, sells, "buy", "sell", F.max), (sells, buys, "sell", "buy", F.min)):
+        mine, theirs = own[0], other[0]
+        keys = others.groupBy(F.col(f"_{theirs}_trader").alias("_trader"), F.col(f"_{theirs}_ticker").alias("_ticker"),
+                              *(F.col(d).alias("_day") for d in day[other])).agg(edge(f"{other}_date").alias("_edge"))
+        in_time = F.col("buy_date") <= F.col("_edge") if own == "buy" else F.col("_edge") <= F.col("sell_date")
+        same_key = (F.col(f"_{mine}_trader") == F.col("_trader")) & (F.col(f"_{mine}_ticker") == F.col("_ticker")) & in_time
+        for d in day[own]:
+            same_key &= F.col(d) == F.col("_day")
+        found.append(rows.join(keys, same_key).select(F.col(f"{own}_trade_id").alias("id")))
+    return found[0].unionByName(found[1])
+
+
 def _unpaired_rows(graded: DataFrame, buys: DataFrame, sells: DataFrame,
                    rule: BookRule) -> DataFrame:
     """Graded rows whose trade_id is in no pair, with NULL pair columns (no pairs built)."""
-    cond = _key_condition(rule.same_day)
-    paired_buys = buys.join(sells, cond, "left_semi").select(F.col("buy_trade_id").alias("id"))
-    paired_sells = sells.join(buys, cond, "left_semi").select(F.col("sell_trade_id").alias("id"))
-    paired = paired_buys.unionByName(paired_sells)
+    paired = paired_ids(buys, sells, rule)
     lone = graded.join(paired, graded["trade_id"] == paired["id"], "left_anti")
     nulls = {
         "pnl": "decimal(24,4)", "pnl_usd": "decimal(37,8)" if rule.converted else "decimal(24,4)",

@@ -36,6 +36,21 @@ SELECT *, CASE WHEN signal_hits = 0 AND execution_hits = 0 THEN NULL
 FROM h
 """
 
+TRADER_DRIVERS_FROM_MODEL_SQL = f"""
+WITH {_LEX}, answered AS (
+    SELECT trader_name, notes || ': ' || answer AS notes, answer, lex.sig AS sig, lex.exe AS exe
+    FROM (SELECT trader_name, notes, lex, list_filter({_TOKENS}, lambda x: list_contains(lex.sig || lex.exe, x))[1] AS answer
+          FROM trade_ledger, lex WHERE trader_name IS NOT NULL) AS asked),
+labelled AS (
+    SELECT trader_name, answer, CASE WHEN {_hits('sig')} >= {_hits('exe')} THEN 'Market Signal' ELSE 'Execution Strategy' END
+           AS trade_driver
+    FROM answered WHERE answer IS NOT NULL)
+SELECT trader_name, trade_driver, count(*) AS total_trades, list_sort(list(DISTINCT answer)) AS signals_used,
+       CAST(round(CAST(count(*) AS DECIMAL(20,0)) * 100 / sum(count(*)) OVER (PARTITION BY trader_name), 2) AS DECIMAL(5,2))
+           AS driver_percentage
+FROM labelled GROUP BY trader_name, trade_driver
+"""
+
 TRADER_DRIVERS_FROM_LABELS_SQL = """
 WITH rows AS (
     SELECT t.trader_name, l.trade_driver, l.signal_answer

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskbook.llm.shared import over_slices, stored
+from deskbook.llm.shared import numbered, over_slices, stored
 
 #: Kind, pattern, the group that holds the value, and its least length. Kinds are in order of precedence.
 KINDS = (
@@ -45,11 +45,12 @@ REPEAT = "repeat"
 #: What a value without a mark can look like: a run of the characters that values consist of.
 _RUN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
 
-#: Places of the filter that tells which runs may be live values.
-FILTER = 1 << 24
+#: Places per live value of the filter that tells which runs may be live values, and its largest size (32 MB).
+PLACES_PER_VALUE, MOST_PLACES = 32, 1 << 28
 
-#: A value in the hands of more owners than this is a copied example.
-MOST_OWNERS = 2
+#: A value in the hands of more owners than this is a copied example, and so is one that its owners put
+#: into more repositories than this, as a vendor does with sample settings.
+MOST_OWNERS, MOST_REPOSITORIES = 2, 20
 
 #: Bits per character below which a value is a placeholder rather than a key. A value of n characters has
 #: log2(n) at most, so one of fewer than 16 needs the same share of what its length allows.
@@ -101,23 +102,36 @@ def _scan_more(text: str, base: list[tuple]) -> list[tuple[int, int, int, int, b
     return _outside(_matches(text, MORE_KINDS), base)
 
 
-def _repeats(text: str, maybe_live: np.ndarray) -> list[tuple[int, int, int, int, bool]]:
+def _live_places(values: DataFrame) -> tuple[int, bytes]:
+    """A filter over live ``values``: its number of places, as many as they ask for, and one bit for each."""
+    values = stored(values, "live-values")
+    places = min(MOST_PLACES, max(1 << 16, 1 << (PLACES_PER_VALUE * values.count()).bit_length()))
+    words = (values.select(F.pmod("value", F.lit(places)).alias("place"))
+             .groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits")).toArrow())
+    bits = np.zeros(places // 64, "<i8")
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return places, bits.tobytes()
+
+
+def _repeats(text: str, places: int, live: bytes) -> list[tuple[int, int, int, int, bool]]:
     """Runs that may be live values: as they stand, without final dots, or what follows an equals sign."""
     found = []
     for m in _RUN.finditer(text):
         whole = m[0]
         short = whole.rstrip(".")
         for value in dict.fromkeys((whole, short, short[short.rfind("=", 0, -2) + 1:])):
-            code = _code(value)
-            if maybe_live[code % FILTER]:
+            place = _code(value) % places
+            if live[place >> 3] >> (place & 7) & 1:
                 start = m.start() + whole.index(value)
-                found.append((start, len(MORE_KINDS), start + len(value), code, True))
+                found.append((start, len(MORE_KINDS), start + len(value), _code(value), True))
                 break
     return found
 
 
-_SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("value", pa.int64()), ("random", pa.bool_()),
-                   ("more", pa.string())])
+#: A span's kind is its place among all kinds, of which the first three are always listed.
+_NAMES = [name for name, *_ in KINDS + MORE_KINDS] + [REPEAT]
+_SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32()), ("value", pa.int64()), ("random", pa.bool_())])
 
 
 def _holders(values: DataFrame) -> DataFrame:
@@ -135,8 +149,8 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, key: str =
 
     Returns ``key``, the number of each kind (``n_assign, n_access, n_hex``),
     ``base_sha256`` of their spans, ``spans`` (``kind:start:end`` in code points,
-    joined by commas; those of the three kinds first, then others that are
-    live), ``n_live, n_example``, and ``live``, the spans of live secrets. Null
+    joined by commas: all of the three kinds, and others that are live, by start
+    and then kind), ``n_live, n_example``, and ``live``, the spans of live secrets. Null
     texts are empty. A null owner or repository counts as one of its own name.
     Rows that repeat a key are judged one by one.
     """
@@ -150,75 +164,75 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, key: str =
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
             columns, (pa.string(), pa.string(), pa.int64(), pa.bool_()))], names=["owner", "repository", "value", "random"])
 
-    live = (F.col("owners") <= MOST_OWNERS) & F.col("random")
+    copied = (F.col("owners") > MOST_OWNERS) | (F.col("repositories") > MOST_REPOSITORIES)
+    live = ~copied & F.col("random")
     marked = rows.mapInArrow(over_slices("text", mark), "owner string, repository string, value long, random boolean")
-    places = (_holders(marked.withColumn("marked", F.lit(True))).where(live)
-              .select(F.pmod("value", F.lit(FILTER)).cast("int").alias("place")).distinct().toArrow())
-    maybe_live = np.zeros(FILTER, bool)
-    maybe_live[places["place"].to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(maybe_live) if places.num_rows else None)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        _live_places(_holders(marked.withColumn("marked", F.lit(True))).where(live).select("value")))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maybe_live = None if shared.value is None else np.unpackbits(shared.value)
-        names = [name for name, *_ in MORE_KINDS] + [REPEAT]
+        places, live_bits = shared.value
+        some, fields = any(live_bits), [f.name for f in _SPAN]
 
         def one(part: pa.RecordBatch) -> pa.RecordBatch:
-            counts, sums, spans, values = [[], [], []], [], [], []
+            counts, sums, values = [[], [], []], [], []
             for t in part.column("text").to_pylist():
                 found = _scan(t or "")
                 more = _scan_more(t or "", found)
-                if maybe_live is not None:
-                    more += _outside(_repeats(t or "", maybe_live), sorted(found + more))
+                if some:
+                    more += _outside(_repeats(t or "", places, live_bits), sorted(found + more))
                 for k, column in enumerate(counts):
                     column.append(sum(f[1] == k for f in found))
-                spans.append(",".join(f"{KINDS[k][0]}:{start}:{end}" for start, k, end, *_ in found))
-                sums.append(hashlib.sha256(spans[-1].encode()).hexdigest())
-                values.append([{"start": s, "stop": e, "value": v, "random": r, "more": None} for s, _, e, v, r in found]
-                              + [{"start": s, "stop": e, "value": v, "random": r, "more": names[k]} for s, k, e, v, r in more])
+                base = ",".join(f"{KINDS[k][0]}:{start}:{end}" for start, k, end, *_ in found)
+                sums.append(hashlib.sha256(base.encode()).hexdigest())
+                values.append([dict(zip(fields, f)) for f in found + [(s, len(KINDS) + k, *rest) for s, k, *rest in more]])
             return pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(1), part.column(2), *(pa.array(c, pa.int64()) for c in counts),
-                 pa.array(sums, pa.string()), pa.array(spans, pa.string()), pa.array(values, pa.list_(_SPAN))],
-                names=["doc", "owner", "repository", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "found"])
+                 pa.array(sums, pa.string()), pa.array(values, pa.list_(_SPAN))],
+                names=["doc", "owner", "repository", "n_assign", "n_access", "n_hex", "base_sha256", "found"])
 
         yield from over_slices("text", one)(batches)
 
     kind = docs.schema[key].dataType.simpleString()
     scanned = stored(rows.mapInArrow(scan, (
         f"doc {kind}, owner string, repository string, n_assign long, n_access long, n_hex long, base_sha256 string, "
-        "spans string, found array<struct<start:int,stop:int,value:long,random:boolean,more:string>>"))
+        "found array<struct<start:int,kind:int,stop:int,value:long,random:boolean>>"))
         .withColumn("row_key", F.monotonically_increasing_id()), "secret-spans")
     values = scanned.where("size(found) > 0").select("row_key", "owner", "repository", F.explode("found").alias("f")).select(
         "row_key", "owner", "repository", "f.*")
-    holders = stored(_holders(values.withColumn("marked", ~F.col("more").eqNullSafe(REPEAT))).drop("random", "marked"),
+    holders = stored(_holders(values.withColumn("marked", F.col("kind") != _NAMES.index(REPEAT))).drop("random", "marked"),
                      "secret-holders")
     judged = (values.drop("owner", "repository").join(holders, "value")
               .groupBy("row_key").agg(F.count_if(live).alias("n_live"),
-                                      F.count_if(F.col("owners") > MOST_OWNERS).alias("n_example"),
+                                      F.count_if(copied).alias("n_example"),
                                       F.sort_array(F.collect_list(F.when(live, F.struct("start", "stop")))).alias("live"),
-                                      F.sort_array(F.collect_list(F.when(live & F.col("more").isNotNull(), F.struct(
-                                          "start", "stop", "more")))).alias("others")))
-    others = F.transform("others", lambda x: F.concat_ws(":", x["more"], x["start"], x["stop"]))
+                                      F.sort_array(F.collect_list(F.when(live | (F.col("kind") < len(KINDS)), F.struct(
+                                          "start", "kind", "stop")))).alias("listed")))
+    names = F.array(*map(F.lit, _NAMES))
+    spans = F.array_join(F.transform("listed", lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["stop"])), ",")
     return (scanned.join(judged, "row_key", "left").select(
         F.col("doc").alias(key), "n_assign", "n_access", "n_hex", "base_sha256",
-        F.concat_ws(",", F.when(F.col("spans") != "", F.col("spans")), others).alias("spans"),
+        F.coalesce(spans, F.lit("")).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_example", F.lit(0)).alias("n_example"), "live"))
 
 
-def redact(docs: DataFrame, owner: Column, repository: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, owner: Column, repository: Column, text: str = "text") -> DataFrame:
     """``docs`` with every live secret in ``text`` replaced; no row is dropped and examples stay.
 
-    Rows that repeat a key have the live spans of all of them replaced only
-    where their own text has a secret at that place.
+    Every row is judged by itself, whatever its keys and however often it is
+    repeated. Null texts stay null.
     """
-    found = (find_secrets(docs, owner, repository, key, text).where("n_live > 0")
-             .select(F.col(key).alias("secret_doc"), "live").distinct()
-             .groupBy("secret_doc").agg(F.array_sort(F.flatten(F.collect_list("live"))).alias("live")))
+    rows = numbered(docs, "rows-with-secrets", owner=owner, repository=repository)
+    asked = rows.select("row_id", "owner", "repository", F.col("row")[text].alias("text"))
+    found = (find_secrets(asked, F.col("owner"), F.col("repository"), "row_id").where("n_live > 0")
+             .select("row_id", "live"))
+    whole = F.col("row")[text]
     # what lies between the spans, each span as one mark; overlapping spans share one
     body = F.aggregate(
         "live", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda s, x: F.struct(F.greatest(s["at"], x["stop"]).alias("at"), F.concat(s["out"], F.when(
-            x["start"] >= s["at"], F.concat(F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(REPLACEMENT)))
+            x["start"] >= s["at"], F.concat(F.substring(whole, s["at"] + 1, x["start"] - s["at"]), F.lit(REPLACEMENT)))
             .otherwise("")).alias("out")),
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return (docs.join(found, docs[key] == found["secret_doc"], "left")
-            .withColumn(text, F.when(F.col("live").isNotNull(), body).otherwise(F.col(text))).select(docs.columns))
+        lambda s: F.concat(s["out"], F.substring(whole, s["at"] + 1, F.char_length(whole))))
+    clean = F.when(F.col("live").isNotNull(), body).otherwise(whole).alias(text)
+    return rows.join(found, "row_id", "left").select(*(clean if c == text else F.col("row")[c].alias(c) for c in docs.columns))

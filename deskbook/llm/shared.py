@@ -15,7 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskbook.session import new_run_dir
@@ -53,6 +54,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str, **more: Column) -> DataFrame:
+    """``docs`` stored as (row_id, row, ...): a number of its own for every row, the row itself, and further columns.
+
+    Keys may be null or repeated and columns may have any names; inside ``row``
+    they are in nobody's way, and ``row.*`` gives them back.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("row"),
+                              *(column.alias(alias) for alias, column in more.items())), name)
+
+
 def schema_with(df: DataFrame, drop: list[str], **added: T.DataType) -> T.StructType:
     """The schema of ``df`` without ``drop`` and with the columns ``added`` at its end."""
     kept = [f for f in df.schema.fields if f.name not in drop and f.name not in added]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.llm import language, mixing, near_text, pieces, secrets
-from deskbook.llm.shared import stored, table
+from deskbook.llm.shared import numbered, stored, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,26 +30,36 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
-    dropped = near_text.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(stored(dropped, "dropped-documents"), "doc_id", "left_anti")
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    Every row counts as a document of its own, whatever its id. Rows without a text or word are no copies and stay.
+    """
+    rows = numbered(docs, "numbered-documents")
+    groups = near_text.near_duplicates(rows.select("row_id", F.col("row.text").alias("text")), key="row_id")
+    dropped = stored(groups.where("NOT kept").select("row_id"), "dropped-documents")
+    return rows.join(dropped, "row_id", "left_anti").select("row.*")
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials that look live; every document stays."""
+    """Replace credentials that look live; every row stays, and null texts stay null."""
     clean = secrets.redact(docs, F.col("source"), F.concat_ws("/", "source", "lang"))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target share of words."""
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").alias("copies"))
-    return (docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(docs.columns))
+    """Repeat or leave out documents so that each source has its target share of words.
+
+    Which ones depends on their ids, so reruns agree. Rows that share an id, or
+    have none, come equally often. Documents without a word leave.
+    """
+    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").alias("times")).where("times > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("own"))
+    repeated = F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))
+    return rows.join(copies, F.col("own").eqNullSafe(F.col("mixed"))).select("row", repeated).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with the document's id, language and source."""
+    """Token ids of every text, with the document's id, language and source; a null text has null tokens."""
     return pieces.encode(docs, pieces.load_pieces()).select("doc_id", "lang", "source", "tokens")
 
 

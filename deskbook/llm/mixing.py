@@ -4,7 +4,9 @@ A source that should give 1.3 times its words gives every document once, and
 30% of its words a second time. Which documents come again is decided by order
 sampling: each draws a uniform number u and is ranked by the odds u / (1 - u)
 divided by the odds of its inclusion probability; the first in that order are
-taken until the source's words reach the target.
+taken until the source's words reach the target. The odds of inclusion are in
+proportion to a document's words, so long documents are likelier to come again
+than short ones, which a mix counted in words would otherwise favour.
 
 The order is never sorted as a whole. Documents are counted into bins of the
 rank, the bin where a source's target falls is found from the bins' sums, and
@@ -24,7 +26,7 @@ BINS = 1 << 16
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """``source, source_size, target`` from rows of ``source, size``.
+    """``source, source_size, texts, target`` from rows of ``source, size``.
 
     Sources in code point order, null last, take the ``weights`` in turn, and
     share ``share`` times all sizes in that proportion. A target stops at
@@ -34,7 +36,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     order = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)),
                           ((F.row_number().over(order) - 1) % len(weights) + 1).cast("int"))
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)
+    sources = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("texts")).withColumn("weight", weight)
     # those that reach their limit first are settled first; the others share what remains
     settled = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
     before, after = settled.rowsBetween(Window.unboundedPreceding, -1), settled.rowsBetween(0, Window.unboundedFollowing)
@@ -43,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     # the level rises while sources reach their limit and falls after that, so the common one is the highest
     return (sources.withColumn("limit", F.col("source_size") * float(most)).withColumn("level", level)
             .withColumn("target", F.least("limit", F.max("level").over(Window.partitionBy()) * F.col("weight")))
-            .select("source", "source_size", "target"))
+            .select("source", "source_size", "texts", "target"))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -67,7 +70,8 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
     u = (F.pmod(F.xxhash64("doc", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     chance = F.col("part") / F.col("source_size")
-    rank = (u / (1 - u)) / (chance / (1 - chance))
+    # a document of mean size has the odds that all would have if sizes were equal
+    rank = (u / (1 - u)) / (chance / (1 - chance) * F.col("size") * F.col("texts") / F.col("source_size"))
     joined = sized.join(targets.withColumnRenamed("source", "target_source"),
                         F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
     ranked = (joined.withColumn("rank", F.when((F.col("part") > 0) & (F.col("size") > 0), rank))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskbook.llm.shared import over_slices
+from deskbook.llm.shared import over_slices, stored
 
 #: Share of a host's pages that a class of the template is on, and the pages that tell a fixed text from a changing one.
 LEAST_SHARE, LEAST_PAGES = 0.1, 5
@@ -227,7 +227,8 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     host = F.coalesce(F.regexp_extract(F.lower(F.col(url)), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"),
                         F.monotonically_increasing_id().alias("page"))
-    templates = deduce_templates(rows).withColumnRenamed("host", "template_host")
+    # stored first, so that Spark knows whether they are small enough to spare it moving the pages
+    templates = stored(deduce_templates(rows), "page-templates").withColumnRenamed("host", "template_host")
 
     def extract(part: pa.RecordBatch) -> pa.RecordBatch:
         texts = [main_text(page or "", set(left or ()))

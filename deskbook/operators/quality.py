@@ -54,6 +54,12 @@ def failing_row(check: Check) -> Column:
     raise ValueError(f"{check.kind} is not a row-level check")
 
 
+def failing_rows(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Rows that fail any of the row-level ``checks``, once per failed check, with its name in ``check_name``; one scan."""
+    failed = F.array_compact(F.array(*(F.when(failing_row(c), F.lit(c.name)) for c in checks)))
+    return df.select("*", F.explode(failed).alias("check_name"))
+
+
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 

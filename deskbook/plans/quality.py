@@ -93,17 +93,41 @@ def _staged_relations(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return {TRADES: s.trades, STOCK: s.stock_bars, FX: s.fx_bars, WEIGHTS: s.weights}
 
 
+def _store_row_failures(rows: DataFrame, relation: str, checks: Sequence[Check]) -> list[tuple[str, str, int]]:
+    """Store the failing rows of all row-level checks of a relation in one scan and one write, one partition per check."""
+    path = table_path(rows.sparkSession, f"test_failures/{relation}")
+    found = Q.failing_rows(rows, checks)
+    found.write.mode("overwrite").partitionBy("check_name").parquet(path)
+    stored = rows.sparkSession.read.schema(found.schema).parquet(path)
+    counts = {r["check_name"]: r["count"] for r in stored.groupBy("check_name").count().collect()}
+    if not counts:  # an empty partition still tells readers the columns
+        rows.limit(0).write.parquet(f"{path}/check_name={checks[0].name}")
+    return [(check.name, relation, counts.get(check.name, 0)) for check in checks]
+
+
 def _store_failures(spark: SparkSession, relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Store the failing rows or keys of each check as a table of its name, in place of the previous one.
+    """Store the failing rows or keys of each check, in place of the previous ones (see :func:`stored_failures`).
 
-    Returns ``check_name, relation, failures`` with the stored tables' sizes. The checks run side by side.
+    Returns ``check_name, relation, failures`` with the stored tables' sizes. Relations and key checks run side by side.
     """
-    def store(check: Check) -> tuple[str, str, int]:
+    def store_keys(check: Check) -> list[tuple[str, str, int]]:
         found = Q.violations(relations[check.relation], check)
-        return check.name, check.relation, write_table(found, table_path(spark, f"test_failures/{check.name}")).count()
+        return [(check.name, check.relation, write_table(found, table_path(spark, f"test_failures/{check.name}")).count())]
 
     with ThreadPoolExecutor(8) as pool:
-        return spark.createDataFrame(list(pool.map(store, checks)), "check_name string, relation string, failures long")
+        row_checks = {name: [c for c in checks if c.relation == name and c.kind in Q.ROW_KINDS] for name in relations}
+        jobs = [pool.submit(_store_row_failures, relations[name], name, own) for name, own in row_checks.items() if own]
+        jobs += [pool.submit(store_keys, c) for c in checks if c.kind in Q.KEY_KINDS]
+        counts = {row[0]: row for job in jobs for row in job.result()}
+    return spark.createDataFrame([counts[c.name] for c in checks], "check_name string, relation string, failures long")
+
+
+def stored_failures(spark: SparkSession, check: Check) -> DataFrame:
+    """What the last run stored for a check: failing rows, or offending values with their row counts; empty if it passed."""
+    if check.kind in Q.KEY_KINDS:
+        return spark.read.parquet(table_path(spark, f"test_failures/{check.name}"))
+    return spark.read.parquet(table_path(spark, f"test_failures/{check.relation}")).where(
+        F.col("check_name") == check.name).drop("check_name")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +197,11 @@ def trade_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade ids booked more than once; versions counts distinct rows (NULL equal to NULL)."""
     rows = ledger(spark, data_dir)
-    return (rows.where(F.col("trade_id").isNotNull()).groupBy("trade_id")
+    # whole rows, notes included, only move for the ids that are repeated
+    repeated = rows.where(F.col("trade_id").isNotNull()).groupBy("trade_id").count().where("count > 1").select("trade_id")
+    return (rows.join(repeated, "trade_id", "left_semi").groupBy("trade_id")
             .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct(F.struct(*rows.columns)).alias("versions"))
-            .where(F.col("row_count") > 1))
+                 F.count_distinct(F.struct(*rows.columns)).alias("versions")))
 
 
 def invalid_trade_types(spark: SparkSession, data_dir: str) -> DataFrame:

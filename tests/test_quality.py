@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from deskbook.operators import quality as Q
 from deskbook.operators import staging
 from deskbook.plans import quality as jobs
+from deskbook.plans.inputs import staged
 from deskbook.schemas import TARGET_WEIGHTS
-from deskbook.session import table_path
 from deskbook.sources import load_seed, read_source
 from tests import builders as b
 
@@ -72,7 +72,14 @@ def test_stored_failures_equal_failures(spark, small_dir):
     rep = {r.check_name: r.failures for r in jobs.quality_report(spark, small_dir).collect()}
     stored = {r.check_name: r.stored_rows for r in jobs.store_test_failures(spark, small_dir).collect()}
     assert stored == rep
-
+    trades = staged(spark, small_dir).trades
+    for check in jobs.STAGED_CHECKS[:13]:
+        assert sorted(map(repr, jobs.stored_failures(spark, check).collect())) == sorted(
+            map(repr, Q.violations(trades, check).collect())), check.name
+    good = trades.where("trade_type = 'BUY' AND quantity > 0").select("trade_id", "quantity").limit(3)
+    check = Q.Check("good_trades", ("quantity",), "positive")
+    assert jobs._store_failures(spark, {"good_trades": good}, [check]).first().failures == 0
+    assert jobs.stored_failures(spark, check).columns == ["trade_id", "quantity"] and jobs.stored_failures(spark, check).isEmpty()
 
 def test_seed_with_trailing_spaces(spark, tmp_path):
     # A hand-edited seed: every value is followed by a space, one field is empty.
@@ -126,7 +133,7 @@ def test_source_checks_store_failing_rows(spark, odd_dir):
     report = {r.check_name: r for r in jobs.source_checks(spark, odd_dir).collect()}
     assert len(report) == 10
     row = report["trading_books.trade_date.not_null"]
-    stored = spark.read.parquet(table_path(spark, "test_failures/trading_books.trade_date.not_null"))
+    stored = jobs.stored_failures(spark, Q.Check("trading_books", ("trade_date",), "not_null"))
     missing = read_source(spark, odd_dir, "trade_ledger").where("trade_date IS NULL").count()
     assert row.failures == stored.count() == missing and row.status == ("warn" if missing else "pass")
 

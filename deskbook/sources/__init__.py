@@ -4,7 +4,6 @@ from deskbook.sources.tables import (
     load_seed,
     publish_view,
     read_source,
-    read_stored,
     store_for_reuse,
     write_seed_csv,
     write_table,
@@ -14,7 +13,6 @@ __all__ = [
     "load_seed",
     "publish_view",
     "read_source",
-    "read_stored",
     "store_for_reuse",
     "write_seed_csv",
     "write_table",

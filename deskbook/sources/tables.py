@@ -44,10 +44,6 @@ def store_for_reuse(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under ``name``; it is computed whenever it is read."""
     df.createOrReplaceTempView(name)

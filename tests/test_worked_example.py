@@ -133,6 +133,12 @@ def test_other_sides_have_no_labels(spark):
     assert {str(r.market_daily_performance_pct) for r in rows if r.trade_date == day} == {"2.00"}
 
 
+def test_preview_takes_the_smallest_with_ties(spark):
+    trades = spark.createDataFrame([(i,) for i in (5, 3, 3, 9, 1, 3)], "trade_id long")
+    assert [r.trade_id for r in staging.preview(trades, 3, ["trade_id"]).collect()] == [1, 3, 3]
+    assert staging.preview(trades, 10, ["trade_id"]).count() == 6
+
+
 def test_half_way_rounds_away_from_zero(spark):
     trades = staging.stage_trades(b.ledger(spark, [
         (1, D(2024, 2, 1), "ana", "Equity Desk", "AAA", 10, 199.99, "BUY")]))

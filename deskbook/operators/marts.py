@@ -179,11 +179,3 @@ def _book_fanout(trades: DataFrame, rule: BookRule) -> DataFrame:
 def pair_fanout_by_key(trades: DataFrame) -> DataFrame:
     """Buys, sells and resulting pairs per desk, trader and ticker, before any bar join."""
     return _book_fanout(trades, EQUITY_RULE).unionByName(_book_fanout(trades, FX_RULE))
-
-
-def round_trip_pnl_by_trader(pairs: DataFrame) -> DataFrame:
-    """Total USD P&L per desk and trader with each matched pair counted once."""
-    return (pairs.groupBy("desk", "trader_name")
-            .agg(F.count(F.lit(1)).alias("pair_count"),
-                 F.sum("pnl_usd").cast("decimal(38,8)").alias("total_pnl_usd"),
-                 F.count_if(F.col("pnl_usd") > 0).cast("bigint").alias("winning_pairs")))

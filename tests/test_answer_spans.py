@@ -1,5 +1,7 @@
 """Answers are spans inside sentences, learned from labelled notes."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from deskbook.operators import answer_spans
@@ -25,3 +27,25 @@ def test_agreement_with_labels_not_learned_from(spark, mid_dir):
     rows = notes.extract_trade_signal(spark, mid_dir).where("label_signal IS NOT NULL AND trade_id % 2 = 1")
     right = rows.agg(F.avg((F.col("top_signal") == F.col("label_signal")).cast("int"))).first()[0]
     assert right > 0.9, right
+
+
+def test_texts_meet_weights_where_they_are(spark, monkeypatch):
+    """Only texts are shuffled, not their words, and runs across words that count against them stay exact."""
+    labelled = spark.createDataFrame([(f"alpha beta x{i}", "alpha beta") for i in range(30)] + [("and so", "so"), ("and on", "on")] + [
+        ("and then and more", "more")], "notes string, answer string")
+    weights = answer_spans.learn_word_weights(labelled, "notes", "answer").cache()
+    texts = ["alpha beta and alpha beta.", "alpha beta unknown alpha beta", "alpha beta a b c d e f alpha beta; x1 alpha", "x1 x2"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, notes string")
+
+    def spans():
+        return {r.id: [a.answer for a in r.signal] for r in answer_spans.extract_spans(rows, weights, "notes", "signal").collect()}
+
+    want = {0: ["alpha beta and alpha beta"], 1: ["alpha beta unknown alpha beta"], 2: ["alpha beta", "alpha"], 3: []}
+    assert spans() == want
+    monkeypatch.setattr(answer_spans, "SENT_WEIGHTS", 0)
+    assert spans() == want
+    monkeypatch.undo()
+
+    keyed = rows.select(F.md5("notes").alias("text_key"), F.col("notes").alias("_text")).repartition("text_key")
+    plan = answer_spans._sentence_runs(keyed, weights)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(text_key" in plan and not re.search(r"hashpartitioning\([^)]*sentence#", plan), plan

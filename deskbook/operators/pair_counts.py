@@ -5,9 +5,10 @@ it, which is a comparison in two dimensions. Written in binary, a higher price
 first differs from a lower one at a single digit, where it has a 1 and the
 other a 0. So trades are listed once per digit of their price, together with
 those that share all higher digits; there, every purchase with a 0 is cheaper
-than every sale with a 1, and running sums over the days count the pairs. The
-work grows with the trades times the digits, and a busy trader and ticker are
-at most one row per day in each window.
+than every sale with a 1, and running sums over the days count the pairs.
+Only the order of prices matters, so each is replaced by its rank among the
+prices that it can meet. Most traders have few trades in a ticker, and so few
+digits. The work grows with the trades times these digits.
 """
 
 from __future__ import annotations
@@ -46,23 +47,26 @@ def _priced_days(trades: DataFrame, fx_bars: DataFrame) -> DataFrame:
             .where("buys_plus + buys_minus + sells_plus + sells_minus > 0"))
 
 
+def list_by_digits(trades: DataFrame, fx_bars: DataFrame) -> DataFrame:
+    """The rows of :func:`_priced_days`, once for each digit that ranks among their prices need."""
+    span = F.when(F.col("desk") == FX_DESK, F.col("trade_date"))  # currency pairs are made within a day
+    met = Window.partitionBy(*PAIR_KEY, "span")
+    ranked = (_priced_days(trades, fx_bars).withColumn("span", span)
+              .withColumn("place", F.dense_rank().over(met.orderBy("units")) - 1)
+              .withColumn("last", F.max("place").over(met)).where("last > 0"))
+    return (ranked.withColumn("digit", F.explode(F.sequence(F.lit(1), F.length(F.bin("last")))))
+            .withColumns({"higher_digits": F.expr("shiftright(place, digit)"),
+                          "one": F.expr("shiftright(place, digit - 1) % 2 = 1")}))
+
+
 def winning_pairs(trades: DataFrame, fx_bars: DataFrame) -> DataFrame:
     """How many matched pairs made money, per desk and trader; those without any may be missing."""
-    days = _priced_days(trades, fx_bars)
-    ranges = days.groupBy(*PAIR_KEY).agg(F.min("units").alias("lowest"), F.max("units").alias("highest")).where(
-        "highest > lowest")
-    digits = F.length(F.bin(F.col("highest") - F.col("lowest")))
-    listed = (days.join(ranges, PAIR_KEY)
-              .withColumns({"units": F.col("units") - F.col("lowest"), "digit": F.explode(F.sequence(F.lit(1), digits))})
-              .withColumns({"higher_digits": F.expr("shiftright(units, digit)"),
-                            "one": F.expr("shiftright(units, digit - 1) % 2 = 1")}))
     sides = ["buys_plus", "buys_minus", "sells_plus", "sells_minus"]
-    span = F.when(F.col("desk") == FX_DESK, F.col("trade_date"))  # currency pairs are made within a day
-    group = [*PAIR_KEY, "digit", "higher_digits"]
-    sums = listed.groupBy(*group, "trade_date").agg(
+    group = [*PAIR_KEY, "span", "digit", "higher_digits"]
+    sums = list_by_digits(trades, fx_bars).groupBy(*group, "trade_date").agg(
         *(F.sum(F.when(F.col("one") == one, F.col(c)).otherwise(0)).alias(f"{c}_{int(one)}")
           for c in sides for one in (False, True)))
-    so_far = (Window.partitionBy(*group, span).orderBy("trade_date")
+    so_far = (Window.partitionBy(*group).orderBy("trade_date")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # a sale gains on cheaper purchases, or on dearer ones if exactly one sign is negative
     winners = [("sells_plus_1", "buys_plus_0"), ("sells_minus_1", "buys_minus_0"),

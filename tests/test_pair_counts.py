@@ -33,3 +33,11 @@ def test_one_price_wins_nothing(spark):
                               (2, b.D(2024, 2, 1), "ana", "Equity Desk", "AAA", 1, 10, "SELL")])
     got = pair_counts.round_trip_pnl_by_trader(trades, stage_fx_bars(b.fx_bars(spark, [])))
     assert [(r.pair_count, int(r.total_pnl_usd), r.winning_pairs) for r in got.collect()] == [(1, 0, 0)]
+
+
+def test_few_prices_need_few_digits(spark):
+    trades = b.ledger(spark, [(i, b.D(2024, 2, 1), "ana", desk, ticker, 1, price, side)
+                              for desk, ticker in (("Equity Desk", "AAA"), ("FX Desk", "EUR/USD"))
+                              for i, (price, side) in enumerate([(1, "BUY"), (90_000, "SELL")])])
+    bars = stage_fx_bars(b.fx_bars(spark, [(b.D(2024, 2, 1), "EUR/USD", 1, 1)]))
+    assert pair_counts.list_by_digits(trades, bars).count() == 4  # each trade once, however far apart the prices are

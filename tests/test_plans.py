@@ -84,3 +84,13 @@ def test_failed_relation_stops_its_dependants(spark, small_dir, tmp_path):
     built = {r.relation: r.row_count for r in models.build_all_models(spark, str(tmp_path)).collect()}
     assert built == {"stg_trading_books": 8, "stg_stock_metrics": 2, "stg_forex_metrics": 2, "stg_weights": 2,
                      "int_fx_trade_pnl": 2, "int_extracted_entities": built["int_extracted_entities"]}
+
+
+def test_both_books_and_their_union_are_built_in_one_pass(spark, small_dir, monkeypatch):
+    passes, evaluate = [], models._evaluate
+    monkeypatch.setattr(models, "_evaluate", lambda df: passes.append(set(df.columns)) or evaluate(df))
+    built = {r.relation: r.row_count for r in models.build_all_models(spark, small_dir).collect()}
+    assert built["int_equity_trade_pnl"] == books.equity_trade_pnl(spark, small_dir).count()
+    assert built["int_fx_trade_pnl"] == books.fx_trade_pnl(spark, small_dir).count()
+    assert built["int_trade_pnl"] == built["int_equity_trade_pnl"] + built["int_fx_trade_pnl"]
+    assert sum("sell_trade_id" in columns for columns in passes) == 1
